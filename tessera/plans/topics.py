@@ -304,7 +304,8 @@ CLEAN_CORPUS_CTE = """clean AS (
            min(term_ids) AS lo, max(term_ids) AS hi
     FROM encoded_docs GROUP BY doc_id)
   WHERE NOT ((nulls > 0 AND nulls < n) OR lo <> hi) AND lo IS NOT NULL
-    AND NOT list_bool_or([x < 0 OR x >= (SELECT count(*) FROM vocabulary) FOR x IN lo]))"""
+    AND coalesce(list_min(lo), 0) >= 0
+    AND coalesce(list_max(lo), -1) < (SELECT count(*) FROM vocabulary))"""
 
 VALIDATE_ENCODED_CORPUS_SQL = f"WITH {CLEAN_CORPUS_CTE} SELECT * FROM clean"
 
