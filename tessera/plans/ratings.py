@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.fields import utc_day
 from tessera.operators.profile import (count_by_key, match_rate, rank_rows, ratio_sort_keys,
                                        rows_per_key, top_k)
+from tessera.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from tessera.plans.landing import RATINGS_CTE, load_ratings
 
 
@@ -227,3 +228,22 @@ SELECT CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_ratings
        avg(d) AS mean_delay_seconds
 FROM (SELECT arrived_at, CAST(epoch(arrived_at) AS BIGINT) - CAST(epoch(rated_at) AS BIGINT) AS d
       FROM ratings) GROUP BY 1"""
+
+
+# -- approximate profiles ------------------------------------------------------
+
+def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct rating users (within 2%, exact when small)."""
+    return approx_distinct(load_ratings(spark, data_dir), "user_id", "n_users_estimate")
+
+
+def approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of ratings per user."""
+    per_user = count_by_key(load_ratings(spark, data_dir), "user_id", "n_ratings")
+    return approx_quantiles(per_user, "n_ratings", [0.5, 0.9, 0.99])
+
+
+def approx_top_items(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Items holding at least 1% of valid ratings, with their counts."""
+    return heavy_hitters(load_ratings(spark, data_dir), "item_id", min_share,
+                         "n_ratings_estimate")
