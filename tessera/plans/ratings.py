@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.fields import utc_day
+from tessera.functions.fields import utc_day, utc_hour_start
 from tessera.operators.profile import (count_by_key, match_rate, rank_rows, ratio_sort_keys,
                                        rows_per_key, top_k)
 from tessera.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
@@ -125,6 +125,17 @@ def daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                 F.avg("rating").alias("mean_rating")))
 
 
+def hourly_rating_counts(ratings: DataFrame, late_after_seconds: int = 25 * 3600) -> DataFrame:
+    """On-time ratings per UTC hour of their own time: count, distinct users
+    and mean rating. A rating is late, and left out, when it arrived more than
+    `late_after_seconds` after the start of its hour."""
+    hour = ratings.withColumn("window_start", utc_hour_start("rated_at"))
+    late = (F.unix_seconds("arrived_at") - F.unix_seconds("window_start")) > late_after_seconds
+    return hour.filter(~late).groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users"),
+        F.avg("rating").alias("mean_rating"))
+
+
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """Per (user_id, item_id): the latest rating and the pair's count.
 
