@@ -8,14 +8,24 @@ from pyspark.sql import functions as F
 from tessera.functions.binding import bind
 
 
-def draw_from_weights(weights: Column, u: Column) -> Column:
+def draw_from_weights(weights: Column, u: Column, k: int | None = None) -> Column:
     """Index of the least k whose running weight sum is strictly greater
     than u * total.
 
-    `weights` is a short array of non-negative weights. One fold computes
-    the total and a second walks the running sum until it passes the
-    threshold, all inside the row.
+    `weights` is a short array of non-negative weights. When its length k
+    is known and small, the running sums are written out as k expressions
+    that compile with the rest of the stage; otherwise one fold computes the
+    total and a second walks the running sum, inside the row.
     """
+    if k is not None and k <= 64:
+        running, acc = [], None
+        for i in range(k):
+            acc = F.get(weights, i) if acc is None else acc + F.get(weights, i)
+            running.append(acc)
+        threshold = u * running[-1]
+        below = sum(F.when(r <= threshold, 1).otherwise(0) for r in running)
+        return F.least(below, F.lit(k - 1)).cast("int")
+
     def pick(threshold: Column) -> Column:
         start = F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("i"), F.lit(False).alias("done"))
 

@@ -1,0 +1,41 @@
+"""One shard per task.
+
+Hash-partitioning shard numbers 0..n-1 into n partitions lets two shards
+collide in one task, which then runs them one after the other. Instead
+each shard is routed by a representative key whose hash lands on exactly
+the shard's partition, and grouped by that key, so Spark needs no further
+shuffle and every task holds exactly one shard.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def shard_of(key: Column, n: int) -> Column:
+    """Shard number 0..n-1 of a key."""
+    return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+
+
+def route_keys(spark: SparkSession, n: int) -> list[int]:
+    """For each partition p < n, a small bigint whose hash partition is p.
+
+    Found by hashing the first few thousand integers with the hash Spark's
+    partitioner uses; the search is bounded by n, not by the data.
+    """
+    limit = 64 * n + 1024
+    found = (spark.range(limit).select("id", F.pmod(F.hash("id"), F.lit(n)).alias("p"))
+             .groupBy("p").agg(F.min("id").alias("id")).collect())
+    reps = {r.p: r.id for r in found}
+    missing = [p for p in range(n) if p not in reps]
+    if missing:
+        raise RuntimeError(f"no routing key found for partitions {missing}")
+    return [reps[p] for p in range(n)]
+
+
+def route(df: DataFrame, shard: str, keys: list[int], name: str = "_route") -> DataFrame:
+    """Add the routing key of each row's shard and place rows by it."""
+    lookup = F.array(*[F.lit(k).cast("bigint") for k in keys])
+    routed = df.withColumn(name, F.element_at(lookup, F.col(shard) + 1))
+    return routed.repartition(len(keys), name)

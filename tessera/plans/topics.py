@@ -158,14 +158,27 @@ def token_weights(state: DataFrame, k: int, v: int, alpha: float, beta: float) -
     # Subqueries cannot sit inside a lambda, so the totals become a column.
     joined = exploded.join(nwk, "term_id").withColumn("_nk", nk)
 
-    def weight(kk: Column) -> Column:
+    def weight(kk) -> Column:
         own = F.when(F.col("topic") == kk, 1).otherwise(0)
         term_part = ((F.get(F.col("counts"), kk) - own + beta)
                      / (F.get(F.col("_nk"), kk) - own + v * beta))
         doc_part = (F.get(F.col("ndk"), kk) - own + alpha) / (F.col("nd") - 1 + k * alpha)
         return term_part * doc_part
     return joined.select("doc_id", "pos", "term_id", "topic",
-                         F.transform(F.sequence(F.lit(0), F.lit(k - 1)), weight).alias("weights"))
+                         per_topic_array(weight, k).alias("weights"))
+
+
+# Up to this many topics, per-topic arrays are written out as K literal-index
+# expressions, which whole-stage codegen compiles; beyond it a lambda over
+# the topic range keeps the expression small.
+UNROLL_MAX_K = 64
+
+
+def per_topic_array(fn, k: int) -> Column:
+    """Array of fn(topic) for topics 0..K-1."""
+    if k <= UNROLL_MAX_K:
+        return F.array(*[fn(F.lit(t)) for t in range(k)])
+    return F.transform(F.sequence(F.lit(0), F.lit(k - 1)), fn)
 
 
 # -- jobs over a data folder ---------------------------------------------------
@@ -240,7 +253,7 @@ def weighted_topic_draw(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
     w = token_weights(state, k, v, alpha, beta)
     u = hashed_uniform(seed, 0, F.col("doc_id"), F.col("pos"))
     return w.select("doc_id", "pos", F.col("topic").alias("old_topic"),
-                    draw_from_weights(F.col("weights"), u).alias("new_topic"))
+                    draw_from_weights(F.col("weights"), u, k).alias("new_topic"))
 
 
 def initial_doc_topics(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
