@@ -341,3 +341,72 @@ SELECT p.topic, CAST(p.rank AS INTEGER) AS rank, p.term_id, v.term, p.phi FROM (
   SELECT topic, term_id, phi, row_number() OVER (PARTITION BY topic ORDER BY phi DESC, term_id) AS rank
   FROM (SELECT DISTINCT topic, term_id, phi FROM topic_phi)) p
 LEFT JOIN vocabulary v ON p.term_id = v.term_id WHERE p.rank <= 10"""
+
+ASSIGNMENTS_CTE = f"""{CLEAN_CORPUS_CTE},
+assigned AS (
+  SELECT doc_id, pos, term_id,
+    CAST(floor(CAST(('0x' || substr(md5('42:-1:' || doc_id || ':' || pos), 1, 13)) AS BIGINT)
+               / 4503599627370496.0 * 10) AS INTEGER) AS topic
+  FROM (SELECT doc_id, CAST(unnest(range(len(term_ids))) AS INTEGER) AS pos,
+               unnest(term_ids) AS term_id FROM clean))"""
+
+INITIAL_TOPIC_COUNTS_SQL = f"""WITH {ASSIGNMENTS_CTE}
+SELECT 'term_topic' AS level, CAST(NULL AS BIGINT) AS doc_id, term_id, topic, count(*) AS n
+FROM assigned GROUP BY term_id, topic
+UNION ALL SELECT 'doc_topic', doc_id, NULL, topic, count(*) FROM assigned GROUP BY doc_id, topic
+UNION ALL SELECT 'topic', NULL, NULL, topic, count(*) FROM assigned GROUP BY topic
+UNION ALL SELECT 'doc', doc_id, NULL, NULL, count(*) FROM assigned GROUP BY doc_id"""
+
+INITIAL_DOC_TOPICS_SQL = f"""WITH {ASSIGNMENTS_CTE},
+cells AS (SELECT doc_id, topic, count(*) AS n FROM assigned GROUP BY doc_id, topic)
+SELECT c.doc_id, CAST(t.topic AS INTEGER) AS topic,
+       (coalesce(x.n, 0) + 2.0) / (c.n_tokens + 20.0) AS theta
+FROM clean c CROSS JOIN range(10) t(topic)
+LEFT JOIN cells x ON x.doc_id = c.doc_id AND x.topic = t.topic"""
+
+DOC_TOPIC_ARRAYS_SQL = f"""WITH {ASSIGNMENTS_CTE},
+cells AS (SELECT doc_id, topic, count(*) AS n FROM assigned GROUP BY doc_id, topic)
+SELECT doc_id, list(theta ORDER BY topic) AS theta FROM (
+  SELECT c.doc_id, t.topic, (coalesce(x.n, 0) + 2.0) / (c.n_tokens + 20.0) AS theta
+  FROM clean c CROSS JOIN range(10) t(topic)
+  LEFT JOIN cells x ON x.doc_id = c.doc_id AND x.topic = t.topic) GROUP BY doc_id"""
+
+TOPIC_ASSIGNMENT_ARRAYS_SQL = f"""WITH {ASSIGNMENTS_CTE}
+SELECT c.doc_id, coalesce(list(a.topic ORDER BY a.pos) FILTER (WHERE a.topic IS NOT NULL),
+                          CAST([] AS INTEGER[])) AS topics
+FROM clean c LEFT JOIN assigned a ON a.doc_id = c.doc_id GROUP BY c.doc_id"""
+
+INITIAL_TOPIC_TERMS_SQL = f"""WITH {ASSIGNMENTS_CTE},
+cells AS (SELECT term_id, topic, count(*) AS n FROM assigned GROUP BY term_id, topic),
+totals AS (SELECT topic, count(*) AS n FROM assigned GROUP BY topic)
+SELECT CAST(t.topic AS INTEGER) AS topic, v.term_id,
+       (coalesce(x.n, 0) + 0.5) / (coalesce(nk.n, 0) + (SELECT count(*) FROM vocabulary) * 0.5) AS phi
+FROM vocabulary v CROSS JOIN range(10) t(topic)
+LEFT JOIN cells x ON x.term_id = v.term_id AND x.topic = t.topic
+LEFT JOIN totals nk ON nk.topic = t.topic"""
+
+INITIAL_TOKEN_TOPIC_WEIGHTS_SQL = f"""WITH {ASSIGNMENTS_CTE},
+nwk AS (SELECT term_id, topic, count(*) AS n FROM assigned GROUP BY term_id, topic),
+nk AS (SELECT topic, count(*) AS n FROM assigned GROUP BY topic),
+ndk AS (SELECT doc_id, topic, count(*) AS n FROM assigned GROUP BY doc_id, topic),
+nd AS (SELECT doc_id, count(*) AS n FROM assigned GROUP BY doc_id),
+grid AS (SELECT a.doc_id, a.pos, a.term_id, k.k, CAST(a.topic = k.k AS INTEGER) AS own
+         FROM assigned a CROSS JOIN range(10) k(k))
+SELECT g.doc_id, g.pos, CAST(g.k AS INTEGER) AS topic,
+       (coalesce(nwk.n, 0) - g.own + 0.5)
+         / (coalesce(nk.n, 0) - g.own + (SELECT count(*) FROM vocabulary) * 0.5)
+       * (coalesce(ndk.n, 0) - g.own + 2.0) / (nd.n - 1 + 20.0) AS weight
+FROM grid g
+LEFT JOIN nwk ON nwk.term_id = g.term_id AND nwk.topic = g.k
+LEFT JOIN nk ON nk.topic = g.k
+LEFT JOIN ndk ON ndk.doc_id = g.doc_id AND ndk.topic = g.k
+JOIN nd ON nd.doc_id = g.doc_id"""
+
+TOPIC_TERM_ARRAYS_SQL = """
+WITH phi AS (SELECT DISTINCT topic, term_id, phi FROM topic_phi),
+width AS (SELECT max(term_id) + 1 AS v FROM phi)
+SELECT t.topic, list(coalesce(p.phi, 0.0) ORDER BY w.term_id) AS phi
+FROM (SELECT DISTINCT topic FROM phi) t
+CROSS JOIN (SELECT CAST(unnest(range((SELECT v FROM width))) AS INTEGER) AS term_id) w
+LEFT JOIN phi p ON p.topic = t.topic AND p.term_id = w.term_id
+GROUP BY t.topic"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.fields import utc_day
-from tessera.plans.landing import PURCHASE_COLUMNS, RATING_COLUMNS
+from tessera.plans.landing import PURCHASE_COLUMNS, PURCHASES_CTE, RATING_COLUMNS, RATINGS_CTE
 from tessera.session import scratch_path
 from tessera.sources.landing import PURCHASES, RATINGS, USERS
 from tessera.streaming.landing import (USER_ORDER, USER_PAYLOAD, LandingIngest, counts_by_item,
@@ -98,3 +98,21 @@ def stream_user_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streamed_quarantine(spark: SparkSession, ingest: LandingIngest) -> DataFrame:
     return read_batches(spark, ingest.path("quarantine"))
+
+
+# -- reference SQL (DuckDB): the final tables after the whole stream -------------
+STREAM_HOURLY_RATINGS_SQL = f"""WITH {RATINGS_CTE},
+hours AS (SELECT *, to_timestamp(CAST(floor(epoch(rated_at) / 3600) * 3600 AS BIGINT)) AS window_start
+          FROM ratings)
+SELECT window_start, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
+       avg(rating) AS mean_rating
+FROM hours WHERE epoch(arrived_at) - epoch(window_start) <= 90000 GROUP BY window_start"""
+
+STREAM_DAILY_PURCHASE_REVENUE_SQL = f"""WITH {PURCHASES_CTE}
+SELECT CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_purchases,
+       count(DISTINCT "user") AS n_users, CAST(sum(price) AS DECIMAL(18,2)) AS revenue
+FROM purchases GROUP BY 1"""
+
+STREAM_FIRST_SEEN_USERS_SQL = f"""WITH {RATINGS_CTE}
+SELECT CAST(first AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_new_users
+FROM (SELECT user_id, min(rated_at) AS first FROM ratings GROUP BY user_id) GROUP BY 1"""

@@ -18,7 +18,7 @@ from tessera.sources.landing import read_table
 from tessera.streaming import jobs
 from tessera.streaming.landing import LATE_AFTER_SECONDS
 from tessera.streaming.snapshots import latest_snapshot
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, check_against_sql
 
 
 def _split_by_day(spark, data_dir, table, out_dir):
@@ -144,3 +144,14 @@ def test_stream_daily_purchase_revenue(spark, sf001, tmp_path):
     want = p.groupBy(utc_day("arrived_at").alias("day")).agg(
         F.count(F.lit(1)), F.count_distinct("user"), F.sum("price"))
     assert_same_rows(_rows(got), _rows(want))
+
+
+@pytest.mark.parametrize("job,sql", [
+    (jobs.stream_ingest_ratings, landing.LOAD_RATINGS_SQL),
+    (jobs.stream_hourly_ratings, jobs.STREAM_HOURLY_RATINGS_SQL),
+    (jobs.stream_daily_purchase_revenue, jobs.STREAM_DAILY_PURCHASE_REVENUE_SQL),
+    (jobs.stream_first_seen_users, jobs.STREAM_FIRST_SEEN_USERS_SQL),
+    (jobs.stream_user_upserts, landing.UPSERT_USERS_SQL),
+], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_stream_jobs_match_sql(spark, odd, job, sql):
+    check_against_sql(job(spark, odd), sql, odd)

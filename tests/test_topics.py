@@ -134,6 +134,12 @@ def test_draw_job_synchronous(spark, sf0001):
     (topics.corpus_term_counts, topics.CORPUS_TERM_COUNTS_SQL),
     (topics.init_topic_assignments, topics.INIT_TOPIC_ASSIGNMENTS_SQL),
     (topics.topic_top_terms, topics.TOPIC_TOP_TERMS_SQL),
+    (topics.initial_topic_counts, topics.INITIAL_TOPIC_COUNTS_SQL),
+    (topics.initial_doc_topics, topics.INITIAL_DOC_TOPICS_SQL),
+    (topics.doc_topic_arrays, topics.DOC_TOPIC_ARRAYS_SQL),
+    (topics.topic_assignment_arrays, topics.TOPIC_ASSIGNMENT_ARRAYS_SQL),
+    (topics.initial_topic_terms, topics.INITIAL_TOPIC_TERMS_SQL),
+    (topics.topic_term_arrays, topics.TOPIC_TERM_ARRAYS_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_topic_tables_match_sql(spark, request, folder, job, sql):
@@ -235,3 +241,8 @@ def test_inference_statistical_law(spark):
     # Every theta is (n_dk + alpha) / (n_d + K alpha) for integer n_dk.
     steps = theta.select(((F.col("theta") * (12 + 2 * 2.0)) - 2.0).alias("c")).collect()
     assert all(abs(r.c - round(r.c)) < 1e-9 and r.c > -1e-9 for r in steps)
+
+
+def test_token_weights_match_sql(spark, sf0001):
+    check_against_sql(topics.initial_token_topic_weights(spark, sf0001),
+                      topics.INITIAL_TOKEN_TOPIC_WEIGHTS_SQL, sf0001)
