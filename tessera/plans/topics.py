@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tessera.functions.random import hashed_uniform
 from tessera.operators.arrays import matrix_rows
 from tessera.operators.sampling import draw_from_weights
+from tessera.session import materialize
 from tessera.sources.landing import read_table
 
 DEFAULT_K = 10
@@ -139,9 +140,9 @@ def topic_terms(tokens: DataFrame, vocab_ids: DataFrame, k: int, v: int,
     return cells.select(F.col("topic").cast("int").alias("topic"), "term_id", phi.alias("phi"))
 
 
-def token_weights(state: DataFrame, k: int, v: int, alpha: float, beta: float) -> DataFrame:
-    """(doc_id, pos, term_id, topic, weights array of K) per token, every
-    count leaving the token itself out."""
+def _token_context(state: DataFrame, k: int) -> DataFrame:
+    """Tokens with their term's K counts, the K topic totals, and their
+    document's K counts and length."""
     tokens = explode_state(state)
     nwk = term_topic_counts(tokens, k)
     nk = topic_totals(tokens, k)
@@ -156,16 +157,38 @@ def token_weights(state: DataFrame, k: int, v: int, alpha: float, beta: float) -
                         F.col("_t.term_id").alias("term_id"), F.col("_t.topic").alias("topic"),
                         "ndk", "nd"))
     # Subqueries cannot sit inside a lambda, so the totals become a column.
-    joined = exploded.join(nwk, "term_id").withColumn("_nk", nk)
+    return exploded.join(nwk, "term_id").withColumn("_nk", nk)
+
+
+def _gibbs_weight(kk, k: int, v: int, alpha: float, beta: float) -> Column:
+    """Weight of topic kk for a token of `_token_context`, the token left out."""
+    own = F.when(F.col("topic") == kk, 1).otherwise(0)
+    term_part = ((F.get(F.col("counts"), kk) - own + beta)
+                 / (F.get(F.col("_nk"), kk) - own + v * beta))
+    doc_part = (F.get(F.col("ndk"), kk) - own + alpha) / (F.col("nd") - 1 + k * alpha)
+    return term_part * doc_part
+
+
+def token_weights(state: DataFrame, k: int, v: int, alpha: float, beta: float) -> DataFrame:
+    """(doc_id, pos, term_id, topic, weights array of K) per token, every
+    count leaving the token itself out."""
+    context = _token_context(state, k)
+    return context.select("doc_id", "pos", "term_id", "topic", per_topic_array(
+        lambda kk: _gibbs_weight(kk, k, v, alpha, beta), k).alias("weights"))
 
-    def weight(kk) -> Column:
-        own = F.when(F.col("topic") == kk, 1).otherwise(0)
-        term_part = ((F.get(F.col("counts"), kk) - own + beta)
-                     / (F.get(F.col("_nk"), kk) - own + v * beta))
-        doc_part = (F.get(F.col("ndk"), kk) - own + alpha) / (F.col("nd") - 1 + k * alpha)
-        return term_part * doc_part
-    return joined.select("doc_id", "pos", "term_id", "topic",
-                         per_topic_array(weight, k).alias("weights"))
+
+def token_weight_rows(state: DataFrame, k: int, v: int, alpha: float,
+                      beta: float) -> DataFrame:
+    """(doc_id, pos, topic, weight): one row per token and topic.
+
+    The topic index is exploded first and each weight is plain arithmetic
+    on it, which compiles with the stage; exploding a computed array of
+    weights instead re-evaluates the array for every generated row.
+    """
+    context = _token_context(state, k).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_k"))
+    return context.select("doc_id", "pos", F.col("_k").cast("int").alias("topic"),
+                          _gibbs_weight(F.col("_k"), k, v, alpha, beta).alias("weight"))
 
 
 # Up to this many topics, per-topic arrays are written out as K literal-index
@@ -238,10 +261,8 @@ def initial_token_topic_weights(spark: SparkSession, data_dir: str, k: int = DEF
                                 seed: int = DEFAULT_SEED) -> DataFrame:
     """K weights per token under the initial state, token left out."""
     v = vocabulary_size(spark, data_dir)
-    state = _corpus_and_state(spark, data_dir, k, seed)[1]
-    w = token_weights(state, k, v, alpha, beta)
-    return (w.select("doc_id", "pos", F.posexplode("weights").alias("topic", "weight"))
-            .select("doc_id", "pos", F.col("topic").cast("int").alias("topic"), "weight"))
+    state = materialize(_corpus_and_state(spark, data_dir, k, seed)[1])
+    return token_weight_rows(state, k, v, alpha, beta)
 
 
 def weighted_topic_draw(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
@@ -249,7 +270,7 @@ def weighted_topic_draw(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
                         seed: int = DEFAULT_SEED) -> DataFrame:
     """One synchronous draw per token against the initial counts."""
     v = vocabulary_size(spark, data_dir)
-    state = _corpus_and_state(spark, data_dir, k, seed)[1]
+    state = materialize(_corpus_and_state(spark, data_dir, k, seed)[1])
     w = token_weights(state, k, v, alpha, beta)
     u = hashed_uniform(seed, 0, F.col("doc_id"), F.col("pos"))
     return w.select("doc_id", "pos", F.col("topic").alias("old_topic"),

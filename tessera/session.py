@@ -57,3 +57,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one job's intermediates."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Checkpoint a DataFrame reused by several branches of a job.
+
+    The rows are written once to the shared checkpoint folder, which cuts the
+    lineage: later branches read them back instead of recomputing them, and a
+    lost executor does not force recomputation from the sources.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
