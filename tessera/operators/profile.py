@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 
 def combine_rows(*rows: DataFrame) -> DataFrame:
     """Zip one-row DataFrames with disjoint columns into a single row.
@@ -106,12 +108,14 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "rank",
     A window ordered over the whole table runs in one task. Instead the rows
     are range-partitioned on the order, numbered inside each partition, and
     shifted by the sizes of the partitions before them; only one count per
-    partition travels to a tiny offsets table. Ties in `order` get distinct
-    consecutive positions, so `order` should end with a unique column.
+    partition travels to a tiny offsets table. The sorted partitions are
+    checkpointed first, so the numbering and the partition sizes are read
+    from the same fixed partitions. Ties in `order` get distinct consecutive
+    positions, so `order` should end with a unique column.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
     local = ranged.select("*", F.spark_partition_id().alias("_pid"),
                           F.monotonically_increasing_id().alias("_mid"))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
