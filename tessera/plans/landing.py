@@ -175,6 +175,21 @@ def rating_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_ratings(read_lines(spark, data_dir, RATINGS)).quarantine
 
 
+def purchase_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase lines that failed to parse: file_name, line_no, value."""
+    return parse_purchases(read_lines(spark, data_dir, PURCHASES)).quarantine
+
+
+def user_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User lines that failed to parse."""
+    return current_users(read_lines(spark, data_dir, USERS)).quarantine
+
+
+def item_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue lines that failed to parse."""
+    return current_items(read_lines(spark, data_dir, ITEMS)).quarantine
+
+
 def load_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, de-duplicated purchases with exact decimal prices."""
     return parse_purchases(read_lines(spark, data_dir, PURCHASES)).table
@@ -323,6 +338,12 @@ LOAD_RATINGS_SQL = f"WITH {RATINGS_CTE} SELECT * FROM ratings"
 RATING_QUARANTINE_SQL = (f"SELECT file_name, line_no, value FROM ({RATING_FIELDS_SQL}) "
                          f"WHERE NOT coalesce({RATING_VALID_SQL}, false)")
 LOAD_PURCHASES_SQL = f"WITH {PURCHASES_CTE} SELECT * FROM purchases"
+PURCHASE_QUARANTINE_SQL = (f"SELECT file_name, line_no, value FROM ({PURCHASE_FIELDS_SQL}) "
+                           f"WHERE NOT coalesce({PURCHASE_VALID_SQL}, false)")
+USER_QUARANTINE_SQL = (f"SELECT file_name, line_no, value FROM ({USER_FIELDS_SQL}) "
+                       f"WHERE NOT coalesce({USER_VALID_SQL}, false)")
+ITEM_QUARANTINE_SQL = (f"SELECT file_name, line_no, value FROM ({ITEM_FIELDS_SQL}) "
+                       f"WHERE NOT coalesce({ITEM_VALID_SQL}, false)")
 UPSERT_USERS_SQL = f"WITH {USERS_CTE} SELECT * FROM users"
 UPSERT_ITEMS_SQL = f"WITH {ITEMS_CTE} SELECT * FROM items"
 

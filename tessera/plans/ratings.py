@@ -136,6 +136,11 @@ def hourly_rating_counts(ratings: DataFrame, late_after_seconds: int = 25 * 3600
         F.avg("rating").alias("mean_rating"))
 
 
+def hourly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time ratings per UTC hour, from the whole ratings table."""
+    return hourly_rating_counts(load_ratings(spark, data_dir))
+
+
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """Per (user_id, item_id): the latest rating and the pair's count.
 
@@ -258,3 +263,10 @@ def approx_top_items(spark: SparkSession, data_dir: str, min_share: float = 0.01
     """Items holding at least 1% of valid ratings, with their counts."""
     return heavy_hitters(load_ratings(spark, data_dir), "item_id", min_share,
                          "n_ratings_estimate")
+
+HOURLY_RATINGS_SQL = _R + """
+SELECT window_start, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
+       avg(rating) AS mean_rating
+FROM (SELECT *, to_timestamp(CAST(floor(epoch(rated_at) / 3600) * 3600 AS BIGINT)) AS window_start
+      FROM ratings)
+WHERE epoch(arrived_at) - epoch(window_start) <= 90000 GROUP BY window_start"""

@@ -431,3 +431,12 @@ FROM (SELECT DISTINCT topic FROM phi) t
 CROSS JOIN (SELECT CAST(unnest(range((SELECT v FROM width))) AS INTEGER) AS term_id) w
 LEFT JOIN phi p ON p.topic = t.topic AND p.term_id = w.term_id
 GROUP BY t.topic"""
+
+ENCODED_CORPUS_QUARANTINE_SQL = """
+SELECT doc_id, CASE WHEN (nulls > 0 AND nulls < n) OR lo <> hi THEN 'conflict'
+                    WHEN lo IS NULL THEN 'null' ELSE 'out_of_range' END AS reason
+FROM (SELECT doc_id, count(*) AS n, count(*) FILTER (WHERE term_ids IS NULL) AS nulls,
+             min(term_ids) AS lo, max(term_ids) AS hi FROM encoded_docs GROUP BY doc_id)
+WHERE (nulls > 0 AND nulls < n) OR lo <> hi OR lo IS NULL
+   OR coalesce(list_min(lo), 0) < 0
+   OR coalesce(list_max(lo), -1) >= (SELECT count(*) FROM vocabulary)"""

@@ -12,6 +12,10 @@ CASES = [
     (landing.load_ratings, landing.LOAD_RATINGS_SQL),
     (landing.rating_quarantine, landing.RATING_QUARANTINE_SQL),
     (landing.load_purchases, landing.LOAD_PURCHASES_SQL),
+    (landing.purchase_quarantine, landing.PURCHASE_QUARANTINE_SQL),
+    (landing.user_quarantine, landing.USER_QUARANTINE_SQL),
+    (landing.item_quarantine, landing.ITEM_QUARANTINE_SQL),
+    (ratings.hourly_ratings, ratings.HOURLY_RATINGS_SQL),
     (landing.upsert_users, landing.UPSERT_USERS_SQL),
     (landing.upsert_items, landing.UPSERT_ITEMS_SQL),
     (landing.first_rating_record, landing.FIRST_RATING_RECORD_SQL),

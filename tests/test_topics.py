@@ -135,6 +135,7 @@ def test_draw_job_synchronous(spark, sf0001):
     (topics.init_topic_assignments, topics.INIT_TOPIC_ASSIGNMENTS_SQL),
     (topics.topic_top_terms, topics.TOPIC_TOP_TERMS_SQL),
     (topics.initial_topic_counts, topics.INITIAL_TOPIC_COUNTS_SQL),
+    (topics.encoded_corpus_quarantine, topics.ENCODED_CORPUS_QUARANTINE_SQL),
     (topics.initial_doc_topics, topics.INITIAL_DOC_TOPICS_SQL),
     (topics.doc_topic_arrays, topics.DOC_TOPIC_ARRAYS_SQL),
     (topics.topic_assignment_arrays, topics.TOPIC_ASSIGNMENT_ARRAYS_SQL),
