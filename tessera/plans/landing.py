@@ -49,8 +49,16 @@ def _valid(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def _parts(source: LandingSource) -> Column:
-    return split_fields(strip_one_cr("value"), source.sep)
+def _typed(lines: DataFrame, source: LandingSource, fields: dict[str, Column]) -> DataFrame:
+    """Split each line once and add its typed fields.
+
+    The fields come out of a one-row generator, which a filter on them
+    cannot be pushed beneath; pushed into a plain projection, a filter on
+    validity would inline the split once per field it reads.
+    """
+    split = lines.withColumn("_f", split_fields(strip_one_cr("value"), source.sep))
+    typed = F.struct(F.size("_f").alias("_n"), *[c.alias(n) for n, c in fields.items()])
+    return split.select(*lines.columns, F.inline(F.array(typed)))
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
@@ -60,12 +68,9 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     of optional spaces, optional minus, digits and optional spaces that fits
     32 bits, and rated_at as digits of epoch seconds.
     """
-    p = lines.withColumn("_f", _parts(RATINGS))
-    typed = p.select(
-        *[c for c in lines.columns], F.size("_f").alias("_n"),
-        field("_f", 0).alias("user_id"), field("_f", 1).alias("item_id"),
-        parse_int(field("_f", 2)).alias("rating"),
-        parse_epoch_seconds(field("_f", 3)).alias("rated_at"))
+    typed = _typed(lines, RATINGS, {
+        "user_id": field("_f", 0), "item_id": field("_f", 1),
+        "rating": parse_int(field("_f", 2)), "rated_at": parse_epoch_seconds(field("_f", 3))})
     valid = ((F.col("_n") == 4) & (F.col("user_id") != "") & (F.col("item_id") != "")
              & F.col("rating").isNotNull() & F.col("rated_at").isNotNull())
     return typed.withColumn("is_valid", _valid(valid)).drop("_n")
@@ -78,11 +83,8 @@ def parse_purchase_lines(lines: DataFrame) -> DataFrame:
     characters), non-empty user and product, and a price that is, once
     trimmed, an optional minus, digits and up to two decimals.
     """
-    p = lines.withColumn("_f", _parts(PURCHASES))
-    typed = p.select(
-        *[c for c in lines.columns], F.size("_f").alias("_n"),
-        field("_f", 0).alias("user"), field("_f", 1).alias("product"),
-        parse_money(field("_f", 2)).alias("price"))
+    typed = _typed(lines, PURCHASES, {
+        "user": field("_f", 0), "product": field("_f", 1), "price": parse_money(field("_f", 2))})
     valid = ((F.col("_n") == 3) & (F.col("user") != "") & (F.col("product") != "")
              & F.col("price").isNotNull())
     return typed.withColumn("is_valid", _valid(valid)).drop("_n")
@@ -93,13 +95,9 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
 
     age is an integer only when the field is digits; other fields stay raw.
     """
-    p = lines.withColumn("_f", _parts(USERS))
-    typed = p.select(
-        *[c for c in lines.columns], F.size("_f").alias("_n"),
-        field("_f", 0).alias("user_id"),
-        parse_digits_int(field("_f", 1)).alias("age"),
-        field("_f", 2).alias("gender"), field("_f", 3).alias("occupation"),
-        field("_f", 4).alias("zip_code"))
+    typed = _typed(lines, USERS, {
+        "user_id": field("_f", 0), "age": parse_digits_int(field("_f", 1)),
+        "gender": field("_f", 2), "occupation": field("_f", 3), "zip_code": field("_f", 4)})
     valid = (F.col("_n") == 5) & (F.col("user_id") != "")
     return typed.withColumn("is_valid", _valid(valid)).drop("_n")
 
@@ -107,12 +105,9 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
 def parse_item_lines(lines: DataFrame) -> DataFrame:
     """Type collapsed catalogue lines: at least three '|' fields and a
     non-empty item_id; release_year follows `release_year`."""
-    p = lines.withColumn("_f", _parts(ITEMS))
-    typed = p.select(
-        *[c for c in lines.columns], F.size("_f").alias("_n"),
-        field("_f", 0).alias("item_id"), field("_f", 1).alias("title"),
-        field("_f", 2).alias("release_date"))
-    typed = typed.withColumn("release_year", release_year("release_date"))
+    typed = _typed(lines, ITEMS, {
+        "item_id": field("_f", 0), "title": field("_f", 1), "release_date": field("_f", 2),
+        "release_year": release_year(field("_f", 2))})
     valid = (F.col("_n") >= 3) & (F.col("item_id") != "")
     return typed.withColumn("is_valid", _valid(valid)).drop("_n")
 
