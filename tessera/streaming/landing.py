@@ -36,6 +36,14 @@ LINE_SCHEMA = "file_name string, line_no bigint, arrived_at timestamp, value str
 
 Maintainer = Callable[[SparkSession, DataFrame, int, str], None]
 
+# Buckets of the seen-line registry: a micro-batch reads only its own files'
+# buckets of the history.
+REGISTRY_BUCKETS = 64
+
+
+def registry_bucket(file_name: str) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(file_name)), F.lit(REGISTRY_BUCKETS)).cast("int")
+
 
 def table_glob(data_dir: str, table: str) -> str:
     """A glob naming exactly one Parquet table file or folder, usable as a
@@ -62,13 +70,18 @@ class LandingIngest:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = collapse_copies(batch)
-        seen = read_batches(spark, self.path("seen_lines"), before=batch_id)
-        if seen is not None:
-            lines = lines.join(seen.select(*LINE_KEY), LINE_KEY, "left_anti")
+        lines = collapse_copies(batch).withColumn("bucket", registry_bucket("file_name"))
+        # Copies of a line share its file_name, so only the registry buckets
+        # of this batch's files can hold them; the others are never read.
+        buckets = [r.bucket for r in lines.select("bucket").distinct().collect()]
+        seen = read_batches(spark, self.path("seen_lines"), before=batch_id, keep_partitions=True)
+        if seen is not None and buckets:
+            seen = seen.filter(F.col("bucket").isin(buckets)).select(*LINE_KEY, "bucket")
+            lines = lines.join(seen, [*LINE_KEY, "bucket"], "left_anti")
         parsed = PARSERS[self.source.name](lines).persist()
         try:
-            write_batch(parsed.select(*LINE_KEY), self.path("seen_lines"), batch_id)
+            (parsed.select(*LINE_KEY, "bucket").write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{self.path('seen_lines')}/batch={batch_id}"))
             valid = parsed.filter("is_valid")
             write_batch(valid.select(*self.columns), self.path("table"), batch_id)
             write_batch(parsed.filter(~F.col("is_valid")).select(*QUARANTINE_COLUMNS),

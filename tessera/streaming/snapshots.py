@@ -21,15 +21,19 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, table_path: str, before: int | None = None,
-                 schema: str | None = None) -> DataFrame | None:
-    """All rows written by batches (those before `before`), or None."""
+                 keep_partitions: bool = False) -> DataFrame | None:
+    """All rows written by batches (those before `before`), or None.
+
+    Filters on the batch column, and on any partition column inside the
+    batch folders, prune folders before any file is read.
+    """
     try:
         df = spark.read.option("basePath", table_path).parquet(f"{table_path}/batch=*")
     except AnalysisException:
         return None
     if before is not None:
         df = df.filter(F.col("batch") < before)
-    return df.drop("batch")
+    return df if keep_partitions else df.drop("batch")
 
 
 def latest_snapshot(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
