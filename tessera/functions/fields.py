@@ -42,6 +42,20 @@ def field(parts: Column | str, index: int) -> Column:
     return F.get(_col(parts), index)
 
 
+def project_fields(parts: Column | str, positions: dict[str, int]) -> list[Column]:
+    """Named columns picked from a split line by zero-based position."""
+    return [field(parts, i).alias(name) for name, i in positions.items()]
+
+
+def has_arity(text: Column | str, sep: str, n: int) -> Column:
+    """True when the text splits into exactly n parts after trailing
+    separators are dropped (as a split that discards trailing empty parts
+    would count them); a text of separators only has no parts."""
+    stripped = F.regexp_replace(_col(text), r"(\Q" + sep + r"\E)+\z", "")
+    parts = F.when(stripped == "", F.lit(0)).otherwise(F.size(split_fields(stripped, sep)))
+    return F.coalesce(parts == n, F.lit(False))
+
+
 def parse_int(text: Column | str) -> Column:
     """Optional spaces, optional minus, digits, optional spaces; 32-bit.
 

@@ -43,6 +43,20 @@ def distinct_counts(df: DataFrame, cols: list[str], prefix: str = "n_distinct_")
     return df.agg(*[F.count_distinct(c).alias(prefix + c) for c in cols])
 
 
+def column_total(df: DataFrame, col: str, money_scale: int | None = None) -> DataFrame:
+    """Sum of a column: integers as bigint, money exactly as a decimal with
+    `money_scale` digits, returned as a double."""
+    if money_scale is None:
+        return df.agg(F.sum(col).alias("total"))
+    exact = F.sum(F.col(col).cast(f"decimal(38,{money_scale})"))
+    return df.agg(exact.cast("double").alias("total"))
+
+
+def column_mean(df: DataFrame, col: str) -> DataFrame:
+    """Sum over row count as a double; NULL for no rows."""
+    return df.agg(F.avg(col).alias("mean"))
+
+
 def column_range(df: DataFrame, col: str) -> DataFrame:
     """Minimum and maximum of a column."""
     return df.agg(F.min(col).alias("min_value"), F.max(col).alias("max_value"))
@@ -83,6 +97,11 @@ def count_by_key(df: DataFrame, key: str | list[str], name: str = "n") -> DataFr
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def sort_by_count(df: DataFrame, key: str, name: str = "n") -> DataFrame:
+    """Frequency table in descending order of count, then ascending key."""
+    return count_by_key(df, key, name).orderBy(F.desc(name), F.asc(key))
+
+
 def most_frequent(df: DataFrame, key: str, name: str = "n") -> DataFrame:
     """The commonest non-null key and its count; ties go to the smallest key.
 

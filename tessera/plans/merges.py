@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tessera.plans.landing import ITEM_COLUMNS, RATING_COLUMNS, USER_COLUMNS
 from tessera.sources.landing import ITEMS, RATINGS, USERS
-from tessera.streaming.landing import (ITEM_PAYLOAD, USER_ORDER, USER_PAYLOAD, LandingIngest,
-                                       current_items, current_users, latest_per_pair)
+from tessera.streaming.landing import (ITEM_PAYLOAD, USER_PAYLOAD, LandingIngest, current_items,
+                                       current_users, latest_per_pair)
 from tessera.streaming.snapshots import latest_snapshot, read_batches
 
 
@@ -64,6 +64,3 @@ def merged_quarantine(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """Invalid lines of every merged batch."""
     return read_batches(spark, f"{table_dir}/quarantine")
 
-
-__all__ = ["merge_user_lines", "merge_item_lines", "merge_rating_lines", "merged_quarantine",
-           "USER_ORDER"]

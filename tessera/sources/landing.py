@@ -54,7 +54,7 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     not be split across tasks: whole files are read one per row and then
     exploded, which keeps the job parallel across files.
     """
-    files = (spark.read.option("wholetext", True).text(paths)
+    files = (spark.read.text(paths, wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_name"),
                      F.col("_metadata.file_modification_time").alias("arrived_at"),
                      F.col("value").alias("text")))
@@ -83,3 +83,17 @@ def collapse_copies(lines: DataFrame, with_copies: bool = False) -> DataFrame:
     if with_copies:
         cols.append("n_copies")
     return out.select(*cols)
+
+
+def scan_delimited(spark: SparkSession, paths: str | list[str], sep: str,
+                   positions: dict[str, int]) -> DataFrame:
+    """Read delimited text files into named string columns by position.
+
+    No header, quoting or trimming: quotes are ordinary characters, empty
+    fields are empty strings, and blank lines are rows. Fields past the end
+    of a short line are NULL. file_name and line_no identify each line.
+    """
+    from tessera.functions.fields import project_fields, split_fields
+    lines = read_text_lines(spark, paths)
+    parts = split_fields(F.col("value"), sep)
+    return lines.select("file_name", "line_no", *project_fields(parts, positions))
