@@ -138,7 +138,7 @@ def column_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# -- reference SQL (DuckDB, landing tables as views) --------------------------
+# -- equivalent SQL (DuckDB, landing tables as views) --------------------------
 USER_REPORT_SQL = f"""WITH {USERS_CTE}
 SELECT count(*) AS n_users, count(DISTINCT gender) AS n_genders,
        count(DISTINCT occupation) AS n_occupations, count(DISTINCT zip_code) AS n_zip_codes

@@ -271,7 +271,7 @@ def first_rating_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_record(read_lines(spark, data_dir, RATINGS), RATINGS.sep)
 
 
-# -- reference SQL ------------------------------------------------------------
+# -- equivalent SQL ------------------------------------------------------------
 # DuckDB statements over the landing tables registered as views under their
 # own names. They restate each job declaratively and are compared with the
 # Spark plans in the tests.

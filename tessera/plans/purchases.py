@@ -63,7 +63,7 @@ def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("price").cast(MONEY).alias("revenue"))
 
 
-# -- reference SQL (DuckDB, landing tables as views) --------------------------
+# -- equivalent SQL (DuckDB, landing tables as views) --------------------------
 _P = f"WITH {PURCHASES_CTE} "
 
 PURCHASE_REPORT_SQL = _P + """

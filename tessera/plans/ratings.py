@@ -183,7 +183,7 @@ def rating_arrival_delays(spark: SparkSession, data_dir: str,
         F.avg("delay").alias("mean_delay_seconds"))
 
 
-# -- reference SQL (DuckDB, landing tables as views) --------------------------
+# -- equivalent SQL (DuckDB, landing tables as views) --------------------------
 _R = f"WITH {RATINGS_CTE} "
 
 RATING_REPORT_SQL = _R + """

@@ -330,7 +330,7 @@ def topic_term_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix_rows(phi, "topic", "term_id", "phi", width=width, fill=0.0)
 
 
-# -- reference SQL (DuckDB) -------------------------------------------------------
+# -- equivalent SQL (DuckDB) -------------------------------------------------------
 
 CLEAN_CORPUS_CTE = """clean AS (
   SELECT doc_id, lo AS term_ids, CAST(len(lo) AS INTEGER) AS n_tokens FROM (

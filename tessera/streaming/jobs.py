@@ -100,7 +100,7 @@ def streamed_quarantine(spark: SparkSession, ingest: LandingIngest) -> DataFrame
     return read_batches(spark, ingest.path("quarantine"))
 
 
-# -- reference SQL (DuckDB): the final tables after the whole stream -------------
+# -- equivalent SQL (DuckDB): the final tables after the whole stream -------------
 STREAM_HOURLY_RATINGS_SQL = f"""WITH {RATINGS_CTE},
 hours AS (SELECT *, to_timestamp(CAST(floor(epoch(rated_at) / 3600) * 3600 AS BIGINT)) AS window_start
           FROM ratings)

@@ -1,4 +1,4 @@
-"""Landing jobs and reports against their reference SQL, on the sf0.01
+"""Landing jobs and reports against equivalent SQL, on the sf0.01
 tables and on the small odd-row copy (nulls, repeats, repeated keys)."""
 
 from __future__ import annotations

@@ -247,3 +247,29 @@ def test_inference_statistical_law(spark):
 def test_token_weights_match_sql(spark, sf0001):
     check_against_sql(topics.initial_token_topic_weights(spark, sf0001),
                       topics.INITIAL_TOKEN_TOPIC_WEIGHTS_SQL, sf0001)
+
+
+def test_multi_shard_fit_recovers_planted_topics(spark, tmp_dir):
+    # Made-up corpus: topic A uses terms 0-9 and topic B terms 10-19; each
+    # document draws from one of them.
+    rng = np.random.default_rng(3)
+    docs = []
+    for d in range(120):
+        base = 0 if d % 2 == 0 else 10
+        docs.append((d, [int(base + x) for x in rng.integers(0, 10, 30)]))
+    corpus = spark.createDataFrame(docs, "doc_id long, term_ids array<int>")
+    vocab = spark.range(20).select(F.col("id").cast("int").alias("term_id"))
+    settings = gibbs.GibbsSettings(k=2, alpha=0.5, beta=0.1, iterations=12, burn_in=5,
+                                   sample_lag=2, num_shards=4)
+    model = gibbs.TopicFit(spark, corpus, vocab, 20, settings, work_dir=tmp_dir + "/p").run().model()
+    mass = {(r.topic, r.block): r.m for r in model.phi.groupBy(
+        "topic", (F.col("term_id") >= 10).cast("int").alias("block")).agg(F.sum("phi").alias("m"))
+        .collect()}
+    # Up to relabelling, each fitted topic puts nearly all its mass on one block.
+    best = max(mass[(0, 0)] + mass[(1, 1)], mass[(0, 1)] + mass[(1, 0)])
+    assert best > 1.8
+    theta = model.theta.filter("topic = 0").collect()
+    by_doc = {r.doc_id: r.theta for r in theta}
+    even = np.mean([by_doc[d] for d in range(0, 120, 2)])
+    odd = np.mean([by_doc[d] for d in range(1, 120, 2)])
+    assert abs(even - odd) > 0.8
