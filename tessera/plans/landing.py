@@ -18,7 +18,7 @@ from tessera.functions.fields import (field, parse_digits_int, parse_epoch_secon
                                       utc_day)
 from tessera.operators.merge import latest_per_key
 from tessera.operators.profile import combine_rows
-from tessera.sources.landing import (ITEMS, LINE_KEY, PURCHASES, RATINGS, SOURCES, USERS,
+from tessera.sources.landing import (ITEMS, PURCHASES, RATINGS, SOURCES, USERS,
                                      LandingSource, collapse_copies, read_lines)
 
 RATING_COLUMNS = ["file_name", "line_no", "user_id", "item_id", "rating", "rated_at",

@@ -11,14 +11,11 @@ from tessera.functions.fields import utc_day
 from tessera.plans.landing import PURCHASE_COLUMNS, PURCHASES_CTE, RATING_COLUMNS, RATINGS_CTE
 from tessera.session import scratch_path
 from tessera.sources.landing import PURCHASES, RATINGS, USERS
-from tessera.streaming.landing import (USER_ORDER, USER_PAYLOAD, LandingIngest, counts_by_item,
+from tessera.streaming.landing import (USER_PAYLOAD, LandingIngest, counts_by_item,
                                        current_users, daily_purchase_cells, first_seen,
                                        hourly_cells, table_glob)
 from tessera.streaming.snapshots import latest_snapshot, read_batches
 
-USER_LINE_COLUMNS = ["file_name", "line_no", "user_id", *USER_ORDER[:1], *USER_PAYLOAD]
-
-
 def _run(spark: SparkSession, ingest: LandingIngest) -> LandingIngest:
     ingest.start(spark).awaitTermination()
     return ingest

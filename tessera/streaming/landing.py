@@ -27,8 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.fields import utc_day, utc_hour_start
 from tessera.operators.merge import latest_per_key
-from tessera.plans.landing import (PARSERS, PURCHASE_COLUMNS, QUARANTINE_COLUMNS,
-                                   RATING_COLUMNS)
+from tessera.plans.landing import PARSERS, QUARANTINE_COLUMNS, RATING_COLUMNS
 from tessera.sources.landing import LINE_KEY, LandingSource, collapse_copies
 from tessera.streaming.snapshots import latest_snapshot, read_batches, write_batch
 
