@@ -35,14 +35,16 @@ class ParsedLines:
     table: DataFrame
     quarantine: DataFrame
 
-    def write(self, table_path: str, quarantine_path: str) -> None:
-        """Write both tables, replacing earlier output.
+    def write(self, table_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
+        """Write both tables.
 
-        Each write replaces its folder as a whole, so rerunning after a
-        failed run leaves no duplicate rows.
+        Output is committed as a whole, and nothing is ever appended, so a
+        rerun cannot add duplicate rows: by default it refuses an existing
+        folder, and with mode="overwrite" (the caller's explicit choice) it
+        replaces it.
         """
-        self.table.write.mode("overwrite").parquet(table_path)
-        self.quarantine.write.mode("overwrite").parquet(quarantine_path)
+        self.table.write.mode(mode).parquet(table_path)
+        self.quarantine.write.mode(mode).parquet(quarantine_path)
 
 
 def _valid(cond: Column) -> Column:

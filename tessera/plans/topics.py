@@ -35,9 +35,11 @@ class ValidatedCorpus:
     clean: DataFrame
     quarantine: DataFrame
 
-    def write(self, clean_path: str, quarantine_path: str) -> None:
-        self.clean.write.mode("overwrite").parquet(clean_path)
-        self.quarantine.write.mode("overwrite").parquet(quarantine_path)
+    def write(self, clean_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
+        """Write the clean corpus and the quarantine; existing folders are
+        replaced only with mode="overwrite"."""
+        self.clean.write.mode(mode).parquet(clean_path)
+        self.quarantine.write.mode(mode).parquet(quarantine_path)
 
 
 def validate_corpus(docs: DataFrame, vocab_size: int) -> ValidatedCorpus:
