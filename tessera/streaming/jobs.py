@@ -13,7 +13,7 @@ from tessera.session import scratch_path
 from tessera.sources.landing import PURCHASES, RATINGS, USERS
 from tessera.streaming.landing import (USER_PAYLOAD, LandingIngest, counts_by_item,
                                        current_users, daily_purchase_cells, first_seen,
-                                       hourly_cells, table_glob)
+                                       hour_rows, hourly_cells, table_glob)
 from tessera.streaming.snapshots import latest_snapshot, read_batches
 
 def _run(spark: SparkSession, ingest: LandingIngest) -> LandingIngest:
@@ -43,15 +43,20 @@ def stream_rating_counts_by_item(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def hourly_result(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("window_start").agg(
-        F.sum("n").cast("bigint").alias("n_ratings"), F.count(F.lit(1)).alias("n_users"),
-        (F.sum("s") / F.sum("n")).alias("mean_rating"))
+    return hour_rows(cells)
 
 
 def stream_hourly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly on-time rating counts by the rating's own time."""
+    """Hourly on-time rating counts by the rating's own time: the rows each
+    micro-batch emitted when their hour became final, plus, once the input
+    is exhausted, the hours still open."""
     ingest = _run(spark, rating_ingest(spark, data_dir))
-    return hourly_result(latest_snapshot(spark, ingest.path("hour_cells")))
+    emitted = read_batches(spark, ingest.path("hourly_final"))
+    cells = latest_snapshot(spark, ingest.path("hour_cells"))
+    if emitted is None:
+        return hour_rows(cells)
+    still_open = cells.join(emitted.select("window_start"), "window_start", "left_anti")
+    return emitted.unionByName(hour_rows(still_open))
 
 
 def stream_first_seen_users(spark: SparkSession, data_dir: str) -> DataFrame:

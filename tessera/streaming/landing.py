@@ -133,10 +133,15 @@ LATE_AFTER_SECONDS = 25 * 3600
 
 
 def hourly_cells(late_after_seconds: int = LATE_AFTER_SECONDS) -> Maintainer:
-    """Per (hour, user) counts of on-time ratings, and late ratings aside.
+    """Per (hour, user) counts of on-time ratings, late ratings aside, and
+    the rows of hours that can no longer change.
 
     A rating is late when it arrived more than `late_after_seconds` after
-    the start of its hour; that depends only on its own times.
+    the start of its hour; that depends only on its own times. Lines are
+    read in arrival order, so once the latest arrival seen passes an hour's
+    start plus `late_after_seconds`, any further rating of that hour would
+    be late: the hour is final and its row is emitted, once, by the batch
+    in which it became final.
     """
     def maintain(spark: SparkSession, valid: DataFrame, batch_id: int, out_dir: str) -> None:
         hour = valid.withColumn("window_start", utc_hour_start("rated_at"))
@@ -150,9 +155,33 @@ def hourly_cells(late_after_seconds: int = LATE_AFTER_SECONDS) -> Maintainer:
         combined = cells if prev is None else prev.unionByName(cells)
         write_batch(combined.groupBy("window_start", "user_id")
                     .agg(F.sum("n").alias("n"), F.sum("s").alias("s")), path, batch_id)
+        # Latest arrival seen so far, kept as a one-row snapshot.
+        mark_path = f"{out_dir}/arrival_mark"
+        prev_mark = latest_snapshot(spark, mark_path, before=batch_id)
+        marks = valid.agg(F.max("arrived_at").alias("mark"))
+        if prev_mark is not None:
+            marks = marks.unionByName(prev_mark).agg(F.max("mark").alias("mark"))
+        write_batch(marks, mark_path, batch_id)
+        old = None if prev_mark is None else prev_mark.first()["mark"]
+        new = latest_snapshot(spark, mark_path).first()["mark"]
+        if new is None:
+            return
+        closes = F.unix_seconds("window_start") + late_after_seconds
+        done = closes < F.unix_seconds(F.lit(new))
+        if old is not None:
+            done = done & (closes >= F.unix_seconds(F.lit(old)))
+        cells_now = latest_snapshot(spark, path)
+        write_batch(hour_rows(cells_now.filter(done)), f"{out_dir}/hourly_final", batch_id)
     return maintain
 
 
+def hour_rows(cells: DataFrame) -> DataFrame:
+    """(window_start, n_ratings, n_users, mean_rating) from (hour, user) cells."""
+    return cells.groupBy("window_start").agg(
+        F.sum("n").cast("bigint").alias("n_ratings"), F.count(F.lit(1)).alias("n_users"),
+        (F.sum("s") / F.sum("n")).alias("mean_rating"))
+
+
 def first_seen() -> Maintainer:
     """Each user's earliest rating time so far; late lines can move it."""
     return _merge_snapshot(

@@ -155,3 +155,14 @@ def test_stream_daily_purchase_revenue(spark, sf001, tmp_path):
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_stream_jobs_match_sql(spark, odd, job, sql):
     check_against_sql(job(spark, odd), sql, odd)
+
+
+def test_final_hours_are_emitted_once(spark, sf001, rating_stream):
+    emitted = spark.read.option("basePath", rating_stream.path("hourly_final")).parquet(
+        rating_stream.path("hourly_final") + "/batch=*")
+    # No hour is emitted twice, and every emitted row equals its final value.
+    assert emitted.count() == emitted.select("window_start").distinct().count() > 0
+    final = jobs.hourly_result(latest_snapshot(spark, rating_stream.path("hour_cells")))
+    joined = emitted.join(final, "window_start").select(
+        emitted["n_ratings"] == final["n_ratings"], emitted["n_users"] == final["n_users"])
+    assert all(a and b for a, b in joined.collect())
