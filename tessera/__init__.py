@@ -12,7 +12,8 @@ Modules:
                random numbers
     operators  reusable DataFrame operators: profiles, ranking, sketches,
                latest-wins merges, weighted draws, array presentation
-    plans      the named jobs, one function per job
+    plans      the named jobs, one function per job, and batch merges into
+               persistent current tables
     streaming  Structured Streaming versions of the landing jobs
 """
 
