@@ -21,10 +21,11 @@ def _run(spark: SparkSession, ingest: LandingIngest) -> LandingIngest:
     return ingest
 
 
-def rating_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def rating_ingest(spark: SparkSession, source_path: str, out_dir: str | None = None,
                   max_files_per_trigger: int | None = None) -> LandingIngest:
-    """Ingest rating lines with every rating maintainer attached."""
-    return LandingIngest(RATINGS, table_glob(data_dir, RATINGS.table),
+    """Ingest rating lines from a folder (or glob) of landing Parquet files,
+    with every rating maintainer attached."""
+    return LandingIngest(RATINGS, source_path,
                          out_dir or scratch_path(spark, "stream-ratings"), RATING_COLUMNS,
                          max_files_per_trigger,
                          [counts_by_item(), hourly_cells(), first_seen()])
@@ -32,12 +33,12 @@ def rating_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed ratings table written by the streaming ingestion."""
-    return _run(spark, rating_ingest(spark, data_dir)).table(spark)
+    return _run(spark, rating_ingest(spark, table_glob(data_dir, RATINGS.table))).table(spark)
 
 
 def stream_rating_counts_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-item rating counts after the whole stream."""
-    ingest = _run(spark, rating_ingest(spark, data_dir))
+    ingest = _run(spark, rating_ingest(spark, table_glob(data_dir, RATINGS.table)))
     return latest_snapshot(spark, ingest.path("item_counts")).select(
         "item_id", F.col("n_ratings").cast("bigint").alias("n_ratings"))
 
@@ -50,7 +51,7 @@ def stream_hourly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly on-time rating counts by the rating's own time: the rows each
     micro-batch emitted when their hour became final, plus, once the input
     is exhausted, the hours still open."""
-    ingest = _run(spark, rating_ingest(spark, data_dir))
+    ingest = _run(spark, rating_ingest(spark, table_glob(data_dir, RATINGS.table)))
     emitted = read_batches(spark, ingest.path("hourly_final"))
     cells = latest_snapshot(spark, ingest.path("hour_cells"))
     if emitted is None:
@@ -61,31 +62,33 @@ def stream_hourly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_first_seen_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """New rating users per UTC day of their earliest rating."""
-    ingest = _run(spark, rating_ingest(spark, data_dir))
+    ingest = _run(spark, rating_ingest(spark, table_glob(data_dir, RATINGS.table)))
     first = latest_snapshot(spark, ingest.path("first_seen"))
     return first.groupBy(utc_day("first_rated_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_new_users"))
 
 
-def purchase_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def purchase_ingest(spark: SparkSession, source_path: str, out_dir: str | None = None,
                     max_files_per_trigger: int | None = None) -> LandingIngest:
-    return LandingIngest(PURCHASES, table_glob(data_dir, PURCHASES.table),
+    """Ingest purchase lines, maintaining per-day purchase cells."""
+    return LandingIngest(PURCHASES, source_path,
                          out_dir or scratch_path(spark, "stream-purchases"), PURCHASE_COLUMNS,
                          max_files_per_trigger, [daily_purchase_cells()])
 
 
 def stream_daily_purchase_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, buyers and exact revenue per landing day."""
-    ingest = _run(spark, purchase_ingest(spark, data_dir))
+    ingest = _run(spark, purchase_ingest(spark, table_glob(data_dir, PURCHASES.table)))
     cells = latest_snapshot(spark, ingest.path("day_cells"))
     return cells.groupBy("day").agg(F.sum("n").cast("bigint").alias("n_purchases"),
                                     F.count(F.lit(1)).alias("n_users"),
                                     F.sum("revenue").cast("decimal(18,2)").alias("revenue"))
 
 
-def user_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def user_ingest(spark: SparkSession, source_path: str, out_dir: str | None = None,
                 max_files_per_trigger: int | None = None) -> LandingIngest:
-    return LandingIngest(USERS, table_glob(data_dir, USERS.table),
+    """Ingest user lines, maintaining the current users table."""
+    return LandingIngest(USERS, source_path,
                          out_dir or scratch_path(spark, "stream-users"),
                          ["file_name", "line_no", "user_id", "arrived_at", *USER_PAYLOAD],
                          max_files_per_trigger, [current_users()])
@@ -93,7 +96,7 @@ def user_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 def stream_user_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current users table maintained from the user-line stream."""
-    ingest = _run(spark, user_ingest(spark, data_dir))
+    ingest = _run(spark, user_ingest(spark, table_glob(data_dir, USERS.table)))
     users = latest_snapshot(spark, ingest.path("users"))
     return users.select("user_id", "age", "gender", "occupation", "zip_code", "arrived_at")
 

@@ -162,15 +162,17 @@ def hourly_cells(late_after_seconds: int = LATE_AFTER_SECONDS) -> Maintainer:
         if prev_mark is not None:
             marks = marks.unionByName(prev_mark).agg(F.max("mark").alias("mark"))
         write_batch(marks, mark_path, batch_id)
+        # This batch's own snapshots, so a replayed batch emits what it
+        # emitted the first time, whatever later batches have written.
         old = None if prev_mark is None else prev_mark.first()["mark"]
-        new = latest_snapshot(spark, mark_path).first()["mark"]
+        new = spark.read.parquet(f"{mark_path}/batch={batch_id}").first()["mark"]
         if new is None:
             return
         closes = F.unix_seconds("window_start") + late_after_seconds
         done = closes < F.unix_seconds(F.lit(new))
         if old is not None:
             done = done & (closes >= F.unix_seconds(F.lit(old)))
-        cells_now = latest_snapshot(spark, path)
+        cells_now = spark.read.parquet(f"{path}/batch={batch_id}")
         write_batch(hour_rows(cells_now.filter(done)), f"{out_dir}/hourly_final", batch_id)
     return maintain
 

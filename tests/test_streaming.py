@@ -54,15 +54,13 @@ def rating_stream(spark, sf001, tmp_path_factory):
     for f in files[:half]:
         os.link(f, os.path.join(source, os.path.basename(f)))
     out = os.path.join(base, "out")
-    ingest = jobs.rating_ingest(spark, "unused", out_dir=out, max_files_per_trigger=120)
-    ingest.source_path = source
+    ingest = jobs.rating_ingest(spark, source, out_dir=out, max_files_per_trigger=120)
     ingest.start(spark).awaitTermination()
     first_batches = ingest.table(spark).count()
     for f in files[half:]:
         os.link(f, os.path.join(source, os.path.basename(f)))
     # A fresh query object on the same checkpoint resumes where the first stopped.
-    resumed = jobs.rating_ingest(spark, "unused", out_dir=out, max_files_per_trigger=120)
-    resumed.source_path = source
+    resumed = jobs.rating_ingest(spark, source, out_dir=out, max_files_per_trigger=120)
     resumed.start(spark).awaitTermination()
     assert 0 < first_batches < resumed.table(spark).count()
     resumed.files = files
@@ -118,9 +116,8 @@ def test_stream_user_upserts_equal_batch(spark, sf001, tmp_path):
     os.makedirs(source)
     for f in files:
         os.link(f, os.path.join(source, os.path.basename(f)))
-    ingest = jobs.user_ingest(spark, "unused", out_dir=str(tmp_path / "out"),
+    ingest = jobs.user_ingest(spark, source, out_dir=str(tmp_path / "out"),
                               max_files_per_trigger=100)
-    ingest.source_path = source
     ingest.start(spark).awaitTermination()
     users = latest_snapshot(spark, ingest.path("users")).select(*landing.USER_COLUMNS)
     assert_same_rows(_rows(users), _rows(landing.upsert_users(spark, sf001)))
@@ -134,9 +131,8 @@ def test_stream_daily_purchase_revenue(spark, sf001, tmp_path):
     os.makedirs(source)
     for f in files:
         os.link(f, os.path.join(source, os.path.basename(f)))
-    ingest = jobs.purchase_ingest(spark, "unused", out_dir=str(tmp_path / "out"),
+    ingest = jobs.purchase_ingest(spark, source, out_dir=str(tmp_path / "out"),
                                   max_files_per_trigger=150)
-    ingest.source_path = source
     ingest.start(spark).awaitTermination()
     cells = latest_snapshot(spark, ingest.path("day_cells"))
     got = cells.groupBy("day").agg(F.sum("n"), F.count(F.lit(1)), F.sum("revenue"))
