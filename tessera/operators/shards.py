@@ -37,5 +37,8 @@ def route_keys(spark: SparkSession, n: int) -> list[int]:
 def route(df: DataFrame, shard: str, keys: list[int], name: str = "_route") -> DataFrame:
     """Add the routing key of each row's shard and place rows by it."""
     lookup = F.array(*[F.lit(k).cast("bigint") for k in keys])
-    routed = df.withColumn(name, F.element_at(lookup, F.col(shard) + 1))
+    # Shard numbers beyond the table (a fit resumed on a smaller cluster)
+    # share a partition; a merged pair of shards is simply a larger shard.
+    slot = F.pmod(F.col(shard), F.lit(len(keys)))
+    routed = df.withColumn(name, F.element_at(lookup, slot + 1))
     return routed.repartition(len(keys), name)
