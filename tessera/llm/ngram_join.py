@@ -88,7 +88,9 @@ def _prefixes(min_percent: int):
                 # n-grams of this document alone come first in the order and can't match.
                 length = size - -(-min_percent * size // 100) + 1 - (size - n_shared)
                 first = np.lexsort((full, spread))[:length]
-                rows.append((doc_id, size, hashlib.blake2b(full.tobytes() + size.to_bytes(8, "little"), digest_size=16).digest(),
+                # A document with n-grams of its own equals no other one.
+                own = b"" if n_shared == size else int(doc_id).to_bytes(8, "little", signed=True)
+                rows.append((doc_id, size, hashlib.blake2b(full.tobytes(), key=own, digest_size=16).digest(),
                              full[first].view(np.int64), [(p["fragment"], k.view(np.int64)) for p, k in zip(parts, keys, strict=True)]))
             yield pd.DataFrame(rows, columns=["doc_id", "n_ngrams", "digest", "prefix", "parts"])
     return run
