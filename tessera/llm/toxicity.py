@@ -9,6 +9,7 @@ the score.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from tessera.llm.labelled import documents_and_labels, held_out, labelled_texts, sample_by_label
 
 SAMPLE_ROWS = 1500
-SIZES = (4, 5)
-FEATURE_BITS = 18
+SIZES = (4, 6, 9)
+FEATURE_BITS = 22
 STEPS = 300
 FEATURES = 4000
 PENALTY = 1e-3
@@ -28,22 +29,22 @@ RATE = 2.0
 
 
 class ToxicityModel(NamedTuple):
+    chosen: np.ndarray  # hashed n-grams, sorted
     weights: np.ndarray
     offset: float
 
 
-def features(text: str | None) -> np.ndarray:
-    """Sorted hashed n-grams of a text in lower case, with runs of white space as one space."""
+def ngrams(text: str | None) -> np.ndarray:
+    """Hashed n-grams of a text in lower case, with runs of white space as one space, in order."""
     if not text:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.uint32)
     codes = np.frombuffer(f" {' '.join(text.lower().split())} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-    seen = np.zeros(1 << FEATURE_BITS, bool)
-    mixed = np.zeros(len(codes), np.uint32)
+    mixed, found = np.zeros(len(codes), np.uint32), []
     for size in range(1, min(max(SIZES), len(codes)) + 1):
         mixed = mixed[:len(codes) - size + 1] * np.uint32(0x01000193) + codes[size - 1:]
         if size in SIZES:
-            seen[(mixed + np.uint32(size)) * np.uint32(0x9E3779B1) >> np.uint32(32 - FEATURE_BITS)] = True
-    return np.flatnonzero(seen)
+            found.append((mixed + np.uint32(size)) * np.uint32(0x9E3779B1) >> np.uint32(32 - FEATURE_BITS))
+    return np.concatenate(found) if found else np.empty(0, np.uint32)
 
 
 def fit_toxicity(examples: list[tuple[int, str]], steps: int = STEPS, penalty: float = PENALTY) -> ToxicityModel:
@@ -51,37 +52,45 @@ def fit_toxicity(examples: list[tuple[int, str]], steps: int = STEPS, penalty: f
 
     Only the features that tell the labels apart most surely are used.
     """
-    sets = [features(text) for _, text in examples]
     labels = np.array([label for label, _ in examples], float)
-    width = 1 << FEATURE_BITS
-    weights = np.zeros(width)
+    held = np.zeros((2, 1 << FEATURE_BITS), np.int32)
+    for label, text in examples:
+        held[int(label)][np.unique(ngrams(text))] += 1
     if not len(labels) or labels.min() == labels.max():
         rate = (labels.sum() + 1) / (len(labels) + 2)
-        return ToxicityModel(weights, float(np.log(rate / (1 - rate))))
+        return ToxicityModel(np.empty(0, np.uint32), np.empty(0), float(np.log(rate / (1 - rate))))
+    ratio = np.log((held[1] + 1) / (labels.sum() + 2)) - np.log((held[0] + 1) / ((1 - labels).sum() + 2))
+    surety = np.abs(ratio) / np.sqrt(1 / (held[1] + 1) + 1 / (held[0] + 1))
+    chosen = np.sort(np.argsort(-surety, kind="stable")[:FEATURES])
+    used = np.zeros(len(ratio), bool)
+    used[chosen] = True
+    sets = [np.searchsorted(chosen, np.unique(found[used[found]])) for _, text in examples for found in [ngrams(text)]]
     index, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    n_toxic, n_clean = labels.sum(), (1 - labels).sum()
-    in_toxic = np.bincount(index, labels[row], width)
-    in_clean = np.bincount(index, minlength=width) - in_toxic
-    ratio = np.log((in_toxic + 1) / (n_toxic + 2)) - np.log((in_clean + 1) / (n_clean + 2))
-    surety = np.abs(ratio) / np.sqrt(1 / (in_toxic + 1) + 1 / (in_clean + 1))
-    chosen = np.zeros(width, bool)
-    chosen[np.argsort(-surety, kind="stable")[:FEATURES]] = True
-    used = chosen[index]
-    index, row = index[used], row[used]
-    value, offset, momentum, drift = ratio[index], 0.0, np.zeros(width), 0.0
+    ratio = ratio[chosen]
+    value, weights, offset, momentum, drift = ratio[index], np.zeros(len(chosen)), 0.0, np.zeros(len(chosen)), 0.0
     rate = RATE / max(1.0, np.bincount(row, value ** 2, len(sets)).mean())
     for _ in range(steps):
         margin = np.bincount(row, weights[index] * value, len(sets)) + offset
         error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels) / len(labels)
-        momentum = 0.9 * momentum - rate * (np.bincount(index, error[row] * value, width) + penalty * weights)
+        momentum = 0.9 * momentum - rate * (np.bincount(index, error[row] * value, len(chosen)) + penalty * weights)
         drift = 0.9 * drift - rate * error.sum()
         weights, offset = weights + momentum, offset + drift
-    return ToxicityModel(weights * ratio, offset)
+    return ToxicityModel(chosen.astype(np.uint32), weights * ratio, offset)
 
 
-def toxicity_score(text: str | None, model: ToxicityModel) -> float:
-    margin = model.weights[features(text)].sum() + model.offset
-    return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
+class ToxicityScorer:
+    """Scores texts; each n-gram counts once however often it occurs."""
+
+    def __init__(self, model: ToxicityModel):
+        self.offset = model.offset
+        self.weights = np.zeros(1 << FEATURE_BITS, np.float32)
+        self.weights[model.chosen] = model.weights
+
+    def score(self, text: str | None) -> float:
+        found = ngrams(text)
+        found = np.unique(found[self.weights[found] != 0])
+        margin = self.weights[found].sum(dtype=float) + self.offset
+        return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -97,8 +106,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
 def _score(text: Column, model: ToxicityModel) -> Column:
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([toxicity_score(t, model) for t in texts], dtype=float)
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scorer = ToxicityScorer(model)
+        for texts in batches:
+            yield pd.Series([scorer.score(t) for t in texts], dtype=float)
     return score(text)
 
 
