@@ -10,7 +10,7 @@ group of copies spreads over all fragments.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TEXT_BYTES_PER_FRAGMENT = 24 << 20
-PACKED_SCHEMA = "fragment int, ids binary, sizes binary, keys binary, extra binary"
+PACKED_SCHEMA = "fragment int, ids binary, sizes binary, keys binary"
+KEYS_PER_PACK = 1_000_000
 _KEY_BYTES = 6  # a fragment's own number holds the upper bits
 
 
@@ -29,20 +30,27 @@ def fragment_count(docs: DataFrame, column: str = "text",
     return max(1, -(-total // text_bytes))
 
 
-def pack(ids: list[int], keys: list[np.ndarray], fragments: int,
-         extra: list[np.ndarray] | None = None) -> Iterator[pd.DataFrame]:
-    """One row per fragment with the keys that the documents `ids` hold there.
+def pack(documents: Iterable[tuple[int, np.ndarray]], fragments: int) -> Iterator[pd.DataFrame]:
+    """Rows of packed keys, one for each fragment and each KEYS_PER_PACK keys of the documents."""
+    ids, keys, total = [], [], 0
+    for doc_id, own in documents:
+        if len(own):
+            ids.append(doc_id)
+            keys.append(own)
+            total += len(own)
+        if total >= KEYS_PER_PACK:
+            yield _packed(ids, keys, fragments)
+            ids, keys, total = [], [], 0
+    if total:
+        yield _packed(ids, keys, fragments)
 
-    `extra` gives a 32-bit value for each key, such as its position.
-    """
-    if not sum(map(len, keys)):
-        return
+
+def _packed(ids: list[int], keys: list[np.ndarray], fragments: int) -> pd.DataFrame:
     flat = np.concatenate(keys)
     owner = np.repeat(np.arange(len(ids), dtype=np.uint32), [len(k) for k in keys])
-    part = ((flat >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
-    order = np.argsort(part.astype(np.uint16 if fragments <= 1 << 16 else np.uint32), kind="stable")
+    part = (((flat >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)).astype(np.uint16 if fragments <= 1 << 16 else np.uint32)
+    order = np.argsort(part, kind="stable")
     flat, owner, part = flat[order], owner[order], part[order]
-    more = np.concatenate(extra).astype(np.uint32)[order] if extra else None
     all_ids = np.asarray(ids, np.int64)
     edges = np.flatnonzero(np.diff(part)) + 1
     rows = []
@@ -50,10 +58,8 @@ def pack(ids: list[int], keys: list[np.ndarray], fragments: int,
         own = owner[start:end]
         first = np.concatenate([[0], np.flatnonzero(np.diff(own)) + 1])
         rows.append((int(part[start]), all_ids[own[first]].tobytes(),
-                     np.diff(np.append(first, len(own))).astype(np.uint32).tobytes(),
-                     flat[start:end].view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].tobytes(),
-                     more[start:end].tobytes() if extra else None))
-    yield pd.DataFrame(rows, columns=["fragment", "ids", "sizes", "keys", "extra"])
+                     np.diff(np.append(first, len(own))).astype(np.uint32).tobytes(), pack_keys(flat[start:end])))
+    return pd.DataFrame(rows, columns=["fragment", "ids", "sizes", "keys"])
 
 
 def unpack_keys(packed: bytes) -> np.ndarray:
@@ -72,27 +78,35 @@ def low_bits(keys: np.ndarray) -> np.ndarray:
 
 
 class Fragment:
-    """All keys of one fragment: `doc` gives the document id of each key."""
+    """All keys of one fragment, one document after another.
+
+    `ids` and `sizes` say whose keys follow each other. A document sent in
+    several rows of the input comes several times, unless `merge` is set.
+    """
 
-    def __init__(self, rows: pd.DataFrame):
+    def __init__(self, rows: pd.DataFrame, merge: bool = False):
         self.number = int(rows["fragment"].iloc[0])
-        ids = np.frombuffer(b"".join(rows["ids"]), np.int64)
-        sizes = np.frombuffer(b"".join(rows["sizes"]), np.uint32)
-        self.doc = np.repeat(ids, sizes)
+        self.ids = np.frombuffer(b"".join(rows["ids"]), np.int64)
+        self.sizes = np.frombuffer(b"".join(rows["sizes"]), np.uint32).astype(np.int64)
         self.keys = unpack_keys(b"".join(rows["keys"]))
-        packed = [x for x in rows["extra"] if x is not None]
-        self.extra = np.frombuffer(b"".join(packed), np.uint32) if packed else None
-
-    def sort_by_doc(self) -> None:
-        """Put keys in order of document and key, each pair once."""
-        order = np.lexsort((self.keys, self.doc))
-        self.doc, self.keys = self.doc[order], self.keys[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (self.doc[1:] != self.doc[:-1]) | (self.keys[1:] != self.keys[:-1])
-        self.doc, self.keys = self.doc[new], self.keys[new]
+        if merge and len(np.unique(self.ids)) < len(self.ids):
+            docs = np.repeat(self.ids, self.sizes)
+            order = np.lexsort((self.keys, docs))
+            docs, keys = docs[order], self.keys[order]
+            new = np.ones(len(keys), bool)
+            new[1:] = (docs[1:] != docs[:-1]) | (keys[1:] != keys[:-1])
+            self.keys = keys[new]
+            self.ids, self.sizes = np.unique(docs[new], return_counts=True)
 
     def by_key(self) -> tuple[np.ndarray, np.ndarray]:
         """An order that brings equal keys together, and where each key's run starts."""
         order = np.argsort(self.keys, kind="stable")
         ordered = self.keys[order]
         return order, np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1])
+
+    def select(self, wanted: np.ndarray) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+        """How many of each document's keys are wanted, those keys packed, and the bounds of each document's."""
+        before = np.concatenate([[0], np.cumsum(wanted)])
+        bounds = before[np.concatenate([[0], np.cumsum(self.sizes)])]
+        packed = pack_keys(self.keys[wanted])
+        return np.diff(bounds), [packed[_KEY_BYTES * a:_KEY_BYTES * b] for a, b in zip(bounds, bounds[1:], strict=False)], bounds

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.fragments import PACKED_SCHEMA, Fragment, fragment_count, pack, pack_keys, unpack_keys
+from tessera.llm.fragments import PACKED_SCHEMA, Fragment, fragment_count, pack, unpack_keys
 from tessera.llm.tables import stored
 from tessera.llm.words import RunHasher, words_of
 
@@ -46,8 +46,8 @@ def ngram_set(text: str | None, words_per_ngram: int) -> np.ndarray:
 
 def _pack_sets(words_per_ngram: int, fragments: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for docs in batches:
-            yield from pack(docs["doc_id"].tolist(), [ngram_set(t, words_per_ngram) for t in docs["text"]], fragments)
+        yield from pack(((doc_id, ngram_set(text, words_per_ngram)) for docs in batches
+                         for doc_id, text in zip(docs["doc_id"], docs["text"], strict=True)), fragments)
     return run
 
 
@@ -56,23 +56,15 @@ def _share_counts(rows: pd.DataFrame) -> pd.DataFrame:
 
     `spread` is the document frequency of a shared n-gram on a logarithmic scale.
     """
-    part = Fragment(rows)
-    starts = np.flatnonzero(np.diff(part.doc, prepend=part.doc[0] - 1))
-    if len(np.unique(part.doc[starts])) < len(starts):
-        part.sort_by_doc()
-        starts = np.flatnonzero(np.diff(part.doc, prepend=part.doc[0] - 1))
+    part = Fragment(rows, merge=True)
     order, runs = part.by_key()
     holders = np.diff(np.append(runs, len(order)))
-    count = np.empty(len(order), np.int64)
-    count[order] = np.repeat(holders, holders)
-    shared = count > 1
-    ends = np.append(starts[1:], len(order))
-    kept = np.concatenate([[0], np.cumsum(shared)])
-    keys, spread = pack_keys(part.keys[shared]), np.round(4 * np.log2(count[shared])).astype(np.uint8).tobytes()
-    bounds = list(zip(kept[starts].tolist(), kept[ends].tolist(), strict=True))
-    return pd.DataFrame({"doc_id": part.doc[starts], "fragment": np.int32(part.number), "size": ends - starts,
-                         "n_shared": kept[ends] - kept[starts], "keys": [keys[6 * a:6 * b] for a, b in bounds],
-                         "spread": [spread[a:b] for a, b in bounds]})
+    spread = np.empty(len(order), np.uint8)
+    spread[order] = np.repeat(np.round(4 * np.log2(holders)).astype(np.uint8), holders)
+    n_shared, keys, bounds = part.select(spread > 0)
+    spread = spread[spread > 0].tobytes()
+    return pd.DataFrame({"doc_id": part.ids, "fragment": np.int32(part.number), "size": part.sizes, "n_shared": n_shared,
+                         "keys": keys, "spread": [spread[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]})
 
 
 def _prefixes(min_percent: int):
@@ -87,11 +79,11 @@ def _prefixes(min_percent: int):
                 spread = np.frombuffer(b"".join(p["spread"] for p in parts), np.uint8)
                 # n-grams of this document alone come first in the order and can't match.
                 length = size - -(-min_percent * size // 100) + 1 - (size - n_shared)
-                first = np.lexsort((full, spread))[:length]
+                first = full[np.lexsort((full, spread))[:length]].view(np.int64)
                 # A document with n-grams of its own equals no other one.
                 own = b"" if n_shared == size else int(doc_id).to_bytes(8, "little", signed=True)
                 rows.append((doc_id, size, hashlib.blake2b(full.tobytes(), key=own, digest_size=16).digest(),
-                             full[first].view(np.int64), [(p["fragment"], k.view(np.int64)) for p, k in zip(parts, keys, strict=True)]))
+                             [(ngram, n_shared - k) for k, ngram in enumerate(first.tolist())], [(p["fragment"], k.view(np.int64)) for p, k in zip(parts, keys, strict=True)]))
             yield pd.DataFrame(rows, columns=["doc_id", "n_ngrams", "digest", "prefix", "parts"])
     return run
 
@@ -107,9 +99,13 @@ def _linked(pairs: DataFrame, parts: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _pairs(left: DataFrame, right: DataFrame, on: list[str], min_percent: int) -> DataFrame:
-    """Distinct pairs of two differently labelled documents in a bucket, near enough in size."""
-    both = left.alias("l").join(right.alias("r"), on).where(
-        F.expr(f"l.label <> r.label and 100 * least(l.n, r.n) >= {min_percent} * greatest(l.n, r.n)"))
+    """Distinct pairs of two differently labelled documents in a bucket that can be similar enough.
+
+    In the first bucket that two documents share, their overlap is at most what
+    is left of either set from there on (`rest`).
+    """
+    both = left.alias("l").join(right.alias("r"), on).where(F.expr(
+        f"l.label <> r.label and {100 + min_percent} * least(l.rest, r.rest) >= {min_percent} * (l.n + r.n)"))
     first = F.expr("l.doc_id < r.doc_id")
     return both.select(*(F.when(first, F.col(x)).otherwise(F.col(y)).alias(name) for x, y, name in (
         ("l.doc_id", "r.doc_id", "a"), ("r.doc_id", "l.doc_id", "b"), ("l.n", "r.n", "size_a"), ("r.n", "l.n", "size_b")))).distinct()
@@ -139,14 +135,14 @@ def near_duplicate_groups(docs: DataFrame, words_per_ngram: int = 5, min_percent
     ).withColumn("parts", F.when(enough, F.col("parts"))), "ngram-sets")
 
     profiles = stored(sets.where("parts is not null").mapInPandas(
-        _prefixes(min_percent), "doc_id long, n_ngrams long, digest binary, prefix array<long>, "
+        _prefixes(min_percent), "doc_id long, n_ngrams long, digest binary, prefix array<struct<ngram: long, rest: long>>, "
         "parts array<struct<fragment: int, keys: array<long>>>"), "ngram-profiles")
     # Documents with equal sets form one class, and its smallest document stands for it.
     classes = profiles.groupBy("digest").agg(F.min("doc_id").alias("first"))
     members = profiles.select("doc_id", "digest").join(classes, "digest").select("doc_id", "first")
     heads = profiles.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     parts = stored(heads.select("doc_id", F.inline("parts")), "ngram-parts")
-    buckets = heads.select("doc_id", F.col("n_ngrams").alias("n"), F.explode("prefix").alias("ngram"))
+    buckets = heads.select("doc_id", F.col("n_ngrams").alias("n"), F.inline("prefix"))
     held = buckets.groupBy("ngram").agg(F.count("*").alias("docs")).where("docs > 1")
     buckets = stored(buckets.join(held.select("ngram"), "ngram", "left_semi"), "ngram-buckets")
 
@@ -159,7 +155,7 @@ def near_duplicate_groups(docs: DataFrame, words_per_ngram: int = 5, min_percent
                 buckets["*"], F.coalesce("component", "doc_id").alias("label"))
         if turn < PIVOT_ROUNDS:
             rank = F.xxhash64("doc_id", F.lit(turn))
-            pivots = labelled.groupBy("ngram").agg(F.min(F.struct(rank.alias("rank"), "doc_id", "n", "label")).alias("p")).select("ngram", "p.*")
+            pivots = labelled.groupBy("ngram").agg(F.min(F.struct(rank.alias("rank"), "doc_id", "n", "rest", "label")).alias("p")).select("ngram", "p.*")
             pairs = _pairs(labelled, pivots, ["ngram"], min_percent)
         else:
             labelled = stored(labelled, "ngram-labels")

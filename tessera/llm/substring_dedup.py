@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.fragments import PACKED_SCHEMA, Fragment, fragment_count, low_bits, pack, pack_keys, unpack_keys
+from tessera.llm.fragments import PACKED_SCHEMA, Fragment, fragment_count, low_bits, pack, unpack_keys
 from tessera.llm.words import RunHasher, words_of
 
 PERIOD = 31
@@ -47,37 +47,37 @@ def _returned(parts) -> np.ndarray:
     return np.concatenate([unpack_keys(p["keys"]) | np.uint64((p["fragment"] & 0xFFFF) << 48) for p in parts])
 
 
+def _anchor_keys(text: str | None, window: int) -> np.ndarray:
+    """Distinct anchors; a document without a whole window can neither lose nor cause a removal."""
+    hasher, anchor = RunHasher(words_of(text)), window - PERIOD + 1
+    return np.unique(hasher.runs(anchor, anchor_starts(hasher.n_words, anchor))) if hasher.n_words >= window else np.empty(0, np.uint64)
+
+
+def _window_keys(text: str | None, shared: np.ndarray, window: int, fragments: int) -> np.ndarray:
+    """Distinct windows around the anchors that other documents hold too."""
+    hasher, anchor = RunHasher(words_of(text)), window - PERIOD + 1
+    if hasher.n_words < window:
+        return np.empty(0, np.uint64)
+    starts = anchor_starts(hasher.n_words, anchor)
+    hits = starts[np.isin(_numbered(hasher.runs(anchor, starts), fragments), shared)]
+    # Windows that hold the anchor within their first PERIOD positions.
+    edges = np.zeros(hasher.n_words + 2, np.int64)
+    np.add.at(edges, np.maximum(hits - PERIOD + 1, 0), 1)
+    np.add.at(edges, hits + 1, -1)
+    return np.unique(hasher.runs(window, np.flatnonzero(np.cumsum(edges)[:hasher.n_words - window + 1] > 0)))
+
+
 def _pack_anchors(window: int, fragments: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        anchor = window - PERIOD + 1
-        for docs in batches:
-            hashers = [RunHasher(words_of(text)) for text in docs["text"]]
-            # A document without a whole window can neither lose nor cause a removal.
-            yield from pack(docs["doc_id"].tolist(), [
-                np.unique(h.runs(anchor, anchor_starts(h.n_words, anchor) if h.n_words >= window else np.empty(0, int)))
-                for h in hashers], fragments)
+        yield from pack(((doc_id, _anchor_keys(text, window)) for docs in batches
+                         for doc_id, text in zip(docs["doc_id"], docs["text"], strict=True)), fragments)
     return run
 
 
-def _pack_windows(window: int, anchor_fragments: int, fragments: int):
+def _pack_windows(window: int, fragments: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        anchor = window - PERIOD + 1
-        for docs in batches:
-            ids, keys = [], []
-            for doc_id, text, parts in zip(docs["doc_id"], docs["text"], docs["parts"], strict=True):
-                hasher = RunHasher(words_of(text))
-                last = hasher.n_words - window
-                if last < 0:
-                    continue
-                starts = anchor_starts(hasher.n_words, anchor)
-                hits = starts[np.isin(_numbered(hasher.runs(anchor, starts), anchor_fragments), _returned(parts))]
-                # Windows that hold the anchor within their first PERIOD positions.
-                edges = np.zeros(hasher.n_words + 2, np.int64)
-                np.add.at(edges, np.maximum(hits - PERIOD + 1, 0), 1)
-                np.add.at(edges, hits + 1, -1)
-                ids.append(doc_id)
-                keys.append(np.unique(hasher.runs(window, np.flatnonzero(np.cumsum(edges)[:last + 1] > 0))))
-            yield from pack(ids, keys, fragments)
+        yield from pack(((doc_id, _window_keys(text, _returned(parts), window, fragments)) for docs in batches
+                         for doc_id, text, parts in zip(docs["doc_id"], docs["text"], docs["parts"], strict=True)), fragments)
     return run
 
 
@@ -86,16 +86,14 @@ def _held_elsewhere(earlier_only: bool):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         part = Fragment(rows)
         order, runs = part.by_key()
-        docs, sizes = part.doc[order], np.diff(np.append(runs, len(order)))
+        docs, sizes = np.repeat(part.ids, part.sizes)[order], np.diff(np.append(runs, len(order)))
         lowest = np.minimum.reduceat(docs, runs)
         hit = np.empty(len(order), bool)
         hit[order] = np.repeat(lowest, sizes) < docs if earlier_only else np.repeat(
             lowest < np.maximum.reduceat(docs, runs), sizes)
-        docs, keys = part.doc[hit], pack_keys(part.keys[hit])
-        starts = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1)) if len(docs) else np.empty(0, int)
-        ends = np.append(starts[1:], len(docs)) if len(starts) else starts
-        return pd.DataFrame({"doc_id": docs[starts], "fragment": np.int32(part.number),
-                             "keys": [keys[6 * a:6 * b] for a, b in zip(starts, ends, strict=True)]})
+        count, keys, _ = part.select(hit)
+        found = pd.DataFrame({"doc_id": part.ids, "fragment": np.int32(part.number), "keys": keys})
+        return found[count > 0]
     return run
 
 
@@ -132,7 +130,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = 50, text_bytes_per_frag
     fragments = fragment_count(texts, **({"text_bytes": text_bytes_per_fragment} if text_bytes_per_fragment else {}))
     shared = _per_document(texts.mapInPandas(_pack_anchors(window, fragments), PACKED_SCHEMA), False)
     repeated = _per_document(texts.join(shared, "doc_id").mapInPandas(
-        _pack_windows(window, fragments, fragments), PACKED_SCHEMA), True)
+        _pack_windows(window, fragments), PACKED_SCHEMA), True)
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def cut(text: pd.Series, parts: pd.Series) -> pd.DataFrame:
