@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.fragments import PACKED_SCHEMA, Fragment, fragment_count, pack, unpack_keys
+from tessera.llm.fragments import PACKED_SCHEMA, RETURNED_SCHEMA, TEXT_BYTES_PER_FRAGMENT, Bucket, Fragment, fragment_count, pack
 from tessera.llm.tables import stored
 from tessera.llm.words import RunHasher, words_of
 
@@ -51,43 +51,54 @@ def _pack_sets(words_per_ngram: int, fragments: int):
     return run
 
 
-def _share_counts(rows: pd.DataFrame) -> pd.DataFrame:
-    """Each document's size in this fragment, and its n-grams that other documents hold too.
+def _find_shared(fragments: int):
+    """Each document's n-grams in a fragment that other documents hold too.
 
-    `spread` is the document frequency of a shared n-gram on a logarithmic scale.
+    Their note is the document frequency on a logarithmic scale.
     """
-    part = Fragment(rows, merge=True)
-    order, runs = part.by_key()
-    holders = np.diff(np.append(runs, len(order)))
-    spread = np.empty(len(order), np.uint8)
-    spread[order] = np.repeat(np.round(4 * np.log2(holders)).astype(np.uint8), holders)
-    n_shared, keys, bounds = part.select(spread > 0)
-    spread = spread[spread > 0].tobytes()
-    return pd.DataFrame({"doc_id": part.ids, "fragment": np.int32(part.number), "size": part.sizes, "n_shared": n_shared,
-                         "keys": keys, "spread": [spread[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]})
-
-
-def _prefixes(min_percent: int):
-    """Digest of the shared n-grams, their prefix, and the n-grams by fragment."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for docs in batches:
-            rows = []
-            for doc_id, size, n_shared, parts in zip(docs["doc_id"], docs["n_ngrams"], docs["n_shared"], docs["parts"], strict=True):
-                parts = sorted((p for p in parts if len(p["keys"])), key=lambda p: p["fragment"])
-                keys = [unpack_keys(p["keys"]) for p in parts]
-                full = np.concatenate([k | np.uint64((p["fragment"] & 0xFFFF) << 48) for k, p in zip(keys, parts, strict=True)])
-                spread = np.frombuffer(b"".join(p["spread"] for p in parts), np.uint8)
-                # n-grams of this document alone come first in the order and can't match.
-                length = size - -(-min_percent * size // 100) + 1 - (size - n_shared)
-                first = full[np.lexsort((full, spread))[:length]].view(np.int64)
-                # A document with n-grams of its own equals no other one.
-                own = b"" if n_shared == size else int(doc_id).to_bytes(8, "little", signed=True)
-                rows.append((doc_id, size, hashlib.blake2b(full.tobytes(), key=own, digest_size=16).digest(),
-                             [(ngram, n_shared - k) for k, ngram in enumerate(first.tolist())], [(p["fragment"], k.view(np.int64)) for p, k in zip(parts, keys, strict=True)]))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_ngrams", "digest", "prefix", "parts"])
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        part = Fragment(rows, merge=True)
+        order, runs = part.by_key()
+        holders = np.diff(np.append(runs, len(order)))
+        spread = np.empty(len(order), np.uint8)
+        spread[order] = np.repeat(np.round(4 * np.log2(holders)).astype(np.uint8), holders)
+        return part.send_back(spread > 0, fragments, spread)
+    return run
+
+
+def _profile(min_percent: int):
+    """Each document's size; if it shares enough n-grams, also those, their digest and their prefix."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        bucket, out = Bucket(rows), []
+        for k, (doc_id, size, n_shared) in enumerate(zip(bucket.ids.tolist(), bucket.sizes.tolist(), bucket.kept.tolist(), strict=True)):
+            if 100 * n_shared < min_percent * size:
+                out.append((doc_id, size, None, None, None))
+                continue
+            own = slice(bucket.bounds[k], bucket.bounds[k + 1])
+            ngrams = bucket.keys[own]
+            # n-grams of this document alone come first in the order and can't match.
+            length = size - -(-min_percent * size // 100) + 1 - (size - n_shared)
+            first = ngrams[np.lexsort((ngrams, bucket.notes[own]))[:length]].view(np.int64)
+            # A document with n-grams of its own equals no other one.
+            alone = b"" if n_shared == size else doc_id.to_bytes(8, "little", signed=True)
+            out.append((doc_id, size, hashlib.blake2b(ngrams.tobytes(), key=alone, digest_size=16).digest(),
+                        [(ngram, n_shared - k) for k, ngram in enumerate(first.tolist())], ngrams.tobytes()))
+        return pd.DataFrame(out, columns=["doc_id", "n_ngrams", "digest", "prefix", "ngrams"])
     return run
 
 
+def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The shared n-grams of documents, one row for each fragment."""
+    for docs in batches:
+        rows = []
+        for doc_id, packed in zip(docs["doc_id"], docs["ngrams"], strict=True):
+            ngrams = np.frombuffer(packed, np.uint64)
+            fragment = ngrams >> np.uint64(48)
+            edges = [0, *(np.flatnonzero(np.diff(fragment)) + 1), len(ngrams)]
+            rows.extend((doc_id, int(fragment[a]), ngrams[a:b].view(np.int64)) for a, b in zip(edges, edges[1:], strict=False))
+        yield pd.DataFrame(rows, columns=["doc_id", "fragment", "keys"])
+
+
 def _linked(pairs: DataFrame, parts: DataFrame, min_percent: int) -> DataFrame:
     """The pairs (a, b, size_a, size_b) whose summed overlap reaches the threshold."""
     left = parts.select(F.col("doc_id").alias("a"), "fragment", F.col("keys").alias("keys_a"))
@@ -112,7 +123,7 @@ def _pairs(left: DataFrame, right: DataFrame, on: list[str], min_percent: int) -
 
 
 def near_duplicate_groups(docs: DataFrame, words_per_ngram: int = 5, min_percent: int = 75,
-                          text_bytes_per_fragment: int | None = None) -> DataFrame:
+                          text_bytes_per_fragment: int = TEXT_BYTES_PER_FRAGMENT) -> DataFrame:
     """(doc_id, n_ngrams, component_id) for every document with a doc_id.
 
     Two documents link if their n-gram sets have a Jaccard similarity of
@@ -124,27 +135,22 @@ def near_duplicate_groups(docs: DataFrame, words_per_ngram: int = 5, min_percent
     result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    fragments = fragment_count(docs, **({"text_bytes": text_bytes_per_fragment} if text_bytes_per_fragment else {}))
+    fragments = fragment_count(docs, text_bytes=text_bytes_per_fragment)
     packed = docs.mapInPandas(_pack_sets(words_per_ngram, fragments), PACKED_SCHEMA)
-    counted = packed.groupBy("fragment").applyInPandas(
-        _share_counts, "doc_id long, fragment int, size long, n_shared long, keys binary, spread binary")
-    enough = F.expr(f"100 * n_shared >= {min_percent} * n_ngrams")
-    sets = stored(counted.groupBy("doc_id").agg(
-        F.sum("size").alias("n_ngrams"), F.sum("n_shared").alias("n_shared"),
-        F.collect_list(F.struct("fragment", "keys", "spread")).alias("parts"),
-    ).withColumn("parts", F.when(enough, F.col("parts"))), "ngram-sets")
-
-    profiles = stored(sets.where("parts is not null").mapInPandas(
-        _prefixes(min_percent), "doc_id long, n_ngrams long, digest binary, prefix array<struct<ngram: long, rest: long>>, "
-        "parts array<struct<fragment: int, keys: array<long>>>"), "ngram-profiles")
+    returned = packed.groupBy("fragment").applyInPandas(_find_shared(fragments), RETURNED_SCHEMA)
+    sets = stored(returned.groupBy("bucket").applyInPandas(
+        _profile(min_percent), "doc_id long, n_ngrams long, digest binary, prefix array<struct<ngram: long, rest: long>>, ngrams binary"), "ngram-sets")
+
     # Documents with equal sets form one class, and its smallest document stands for it.
+    profiles = sets.where("digest is not null")
     classes = profiles.groupBy("digest").agg(F.min("doc_id").alias("first"))
     members = profiles.select("doc_id", "digest").join(classes, "digest").select("doc_id", "first")
     heads = profiles.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    parts = stored(heads.select("doc_id", F.inline("parts")), "ngram-parts")
     buckets = heads.select("doc_id", F.col("n_ngrams").alias("n"), F.inline("prefix"))
     held = buckets.groupBy("ngram").agg(F.count("*").alias("docs")).where("docs > 1")
     buckets = stored(buckets.join(held.select("ngram"), "ngram", "left_semi"), "ngram-buckets")
+    parts = stored(heads.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "ngrams").mapInPandas(
+        _split, "doc_id long, fragment int, keys array<long>"), "ngram-parts")
 
     links, labels = None, None
     for turn in range(PIVOT_ROUNDS + 1):

@@ -21,14 +21,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.fragments import PACKED_SCHEMA, Fragment, fragment_count, low_bits, pack, unpack_keys
+from tessera.llm.fragments import (PACKED_SCHEMA, RETURNED_SCHEMA, TEXT_BYTES_PER_FRAGMENT, Bucket, Fragment, fragment_count,
+                                   fragment_of, numbered, pack)
 from tessera.llm.words import RunHasher, words_of
 
 PERIOD = 31
 COVER = (0, 1, 3, 8, 12, 18)  # every difference modulo 31 occurs between two of these
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_HITS = "doc_id long, fragment int, keys binary"
 
 
 def anchor_starts(n_words: int, anchor_words: int) -> np.ndarray:
@@ -37,14 +37,8 @@ def anchor_starts(n_words: int, anchor_words: int) -> np.ndarray:
     return starts[np.isin(starts % PERIOD, COVER)]
 
 
-def _numbered(keys: np.ndarray, fragments: int) -> np.ndarray:
-    """Keys as the fragments give them back: the fragment's number above the low bits."""
-    part = ((keys >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
-    return low_bits(keys) | (part << np.uint64(48))
-
-
-def _returned(parts) -> np.ndarray:
-    return np.concatenate([unpack_keys(p["keys"]) | np.uint64((p["fragment"] & 0xFFFF) << 48) for p in parts])
+def _among(keys: np.ndarray, returned: bytes, fragments: int) -> np.ndarray:
+    return np.isin(numbered(keys, fragment_of(keys, fragments)), np.frombuffer(returned, np.uint64))
 
 
 def _anchor_keys(text: str | None, window: int) -> np.ndarray:
@@ -53,13 +47,13 @@ def _anchor_keys(text: str | None, window: int) -> np.ndarray:
     return np.unique(hasher.runs(anchor, anchor_starts(hasher.n_words, anchor))) if hasher.n_words >= window else np.empty(0, np.uint64)
 
 
-def _window_keys(text: str | None, shared: np.ndarray, window: int, fragments: int) -> np.ndarray:
+def _window_keys(text: str | None, shared: bytes, window: int, fragments: int) -> np.ndarray:
     """Distinct windows around the anchors that other documents hold too."""
     hasher, anchor = RunHasher(words_of(text)), window - PERIOD + 1
     if hasher.n_words < window:
         return np.empty(0, np.uint64)
     starts = anchor_starts(hasher.n_words, anchor)
-    hits = starts[np.isin(_numbered(hasher.runs(anchor, starts), fragments), shared)]
+    hits = starts[_among(hasher.runs(anchor, starts), shared, fragments)]
     # Windows that hold the anchor within their first PERIOD positions.
     edges = np.zeros(hasher.n_words + 2, np.int64)
     np.add.at(edges, np.maximum(hits - PERIOD + 1, 0), 1)
@@ -76,12 +70,12 @@ def _pack_anchors(window: int, fragments: int):
 
 def _pack_windows(window: int, fragments: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from pack(((doc_id, _window_keys(text, _returned(parts), window, fragments)) for docs in batches
+        yield from pack(((doc_id, _window_keys(text, parts, window, fragments)) for docs in batches
                          for doc_id, text, parts in zip(docs["doc_id"], docs["text"], docs["parts"], strict=True)), fragments)
     return run
 
 
-def _held_elsewhere(earlier_only: bool):
+def _held_elsewhere(earlier_only: bool, fragments: int):
     """Per document, its keys that another document (or an earlier one) holds too."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         part = Fragment(rows)
@@ -91,15 +85,19 @@ def _held_elsewhere(earlier_only: bool):
         hit = np.empty(len(order), bool)
         hit[order] = np.repeat(lowest, sizes) < docs if earlier_only else np.repeat(
             lowest < np.maximum.reduceat(docs, runs), sizes)
-        count, keys, _ = part.select(hit)
-        found = pd.DataFrame({"doc_id": part.ids, "fragment": np.int32(part.number), "keys": keys})
-        return found[count > 0]
+        return part.send_back(hit, fragments)
     return run
 
 
-def _per_document(packed: DataFrame, earlier_only: bool) -> DataFrame:
-    hits = packed.groupBy("fragment").applyInPandas(_held_elsewhere(earlier_only), _HITS)
-    return hits.groupBy("doc_id").agg(F.collect_list(F.struct("fragment", "keys")).alias("parts"))
+def _gather(rows: pd.DataFrame) -> pd.DataFrame:
+    bucket = Bucket(rows)
+    return pd.DataFrame([(bucket.ids[k], bucket.keys[bucket.bounds[k]:bucket.bounds[k + 1]].tobytes()) for k in np.flatnonzero(bucket.kept)],
+                        columns=["doc_id", "parts"])
+
+
+def _per_document(packed: DataFrame, earlier_only: bool, fragments: int) -> DataFrame:
+    hits = packed.groupBy("fragment").applyInPandas(_held_elsewhere(earlier_only, fragments), RETURNED_SCHEMA)
+    return hits.groupBy("bucket").applyInPandas(_gather, "doc_id long, parts binary")
 
 
 def cut_words(text: str, removed: np.ndarray) -> str:
@@ -113,7 +111,7 @@ def cut_words(text: str, removed: np.ndarray) -> str:
         kept[np.concatenate([[0], breaks + 1])], kept[np.append(breaks, len(kept) - 1)], strict=True))
 
 
-def cut_repeated_passages(docs: DataFrame, window: int = 50, text_bytes_per_fragment: int | None = None) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, window: int = 50, text_bytes_per_fragment: int = TEXT_BYTES_PER_FRAGMENT * PERIOD // len(COVER)) -> DataFrame:
     """(row, cut): each input row as a struct, and cut.text, cut.n_words, cut.n_removed.
 
     A word goes if a window of `window` consecutive words covers it whose words
@@ -127,10 +125,10 @@ def cut_repeated_passages(docs: DataFrame, window: int = 50, text_bytes_per_frag
     if window < PERIOD:
         raise ValueError(f"window must hold at least {PERIOD} words")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    fragments = fragment_count(texts, **({"text_bytes": text_bytes_per_fragment} if text_bytes_per_fragment else {}))
-    shared = _per_document(texts.mapInPandas(_pack_anchors(window, fragments), PACKED_SCHEMA), False)
+    fragments = fragment_count(texts, text_bytes=text_bytes_per_fragment)
+    shared = _per_document(texts.mapInPandas(_pack_anchors(window, fragments), PACKED_SCHEMA), False, fragments)
     repeated = _per_document(texts.join(shared, "doc_id").mapInPandas(
-        _pack_windows(window, fragments), PACKED_SCHEMA), True)
+        _pack_windows(window, fragments), PACKED_SCHEMA), True, fragments)
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def cut(text: pd.Series, parts: pd.Series) -> pd.DataFrame:
@@ -138,8 +136,8 @@ def cut_repeated_passages(docs: DataFrame, window: int = 50, text_bytes_per_frag
         for t, found in zip(text, parts, strict=True):
             words = words_of(t)
             removed = np.zeros(len(words), bool)
-            if found is not None and len(found) and len(words) >= window:
-                hits = np.flatnonzero(np.isin(_numbered(RunHasher(words).runs(window), fragments), _returned(found)))
+            if found is not None and len(words) >= window:
+                hits = np.flatnonzero(_among(RunHasher(words).runs(window), found, fragments))
                 edges = np.zeros(len(words) + 1, np.int64)
                 edges[hits] += 1
                 edges[hits + window] -= 1
