@@ -31,6 +31,7 @@ from tessera.llm.tables import stored
 from tessera.llm.words import RunHasher, words_of
 
 PIVOT_ROUNDS = 2
+SKETCH_BITS = 512
 _UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
@@ -66,13 +67,19 @@ def _find_shared(fragments: int):
     return run
 
 
+def _sketch(ngrams: np.ndarray) -> np.ndarray:
+    """Parity of the n-grams in each of SKETCH_BITS groups; two sketches differ in no more bits than the sets in n-grams."""
+    odd = np.bincount((ngrams % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _profile(min_percent: int):
     """Each document's size; if it shares enough n-grams, also those, their digest and their prefix."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         bucket, out = Bucket(rows), []
         for k, (doc_id, size, n_shared) in enumerate(zip(bucket.ids.tolist(), bucket.sizes.tolist(), bucket.kept.tolist(), strict=True)):
             if 100 * n_shared < min_percent * size:
-                out.append((doc_id, size, None, None, None))
+                out.append((doc_id, size, None, None, None, None, None))
                 continue
             own = slice(bucket.bounds[k], bucket.bounds[k + 1])
             ngrams = bucket.keys[own]
@@ -81,9 +88,9 @@ def _profile(min_percent: int):
             first = ngrams[np.lexsort((ngrams, bucket.notes[own]))[:length]].view(np.int64)
             # A document with n-grams of its own equals no other one.
             alone = b"" if n_shared == size else doc_id.to_bytes(8, "little", signed=True)
-            out.append((doc_id, size, hashlib.blake2b(ngrams.tobytes(), key=alone, digest_size=16).digest(),
+            out.append((doc_id, size, hashlib.blake2b(ngrams.tobytes(), key=alone, digest_size=16).digest(), n_shared, _sketch(ngrams),
                         [(ngram, n_shared - k) for k, ngram in enumerate(first.tolist())], ngrams.tobytes()))
-        return pd.DataFrame(out, columns=["doc_id", "n_ngrams", "digest", "prefix", "ngrams"])
+        return pd.DataFrame(out, columns=["doc_id", "n_ngrams", "digest", "n_shared", "sketch", "prefix", "ngrams"])
     return run
 
 
@@ -109,14 +116,14 @@ def _linked(pairs: DataFrame, parts: DataFrame, min_percent: int) -> DataFrame:
     return overlap.where(F.expr(f"100 * both >= {min_percent} * (size_a + size_b - both)")).select("a", "b")
 
 
-def _pairs(left: DataFrame, right: DataFrame, on: list[str], min_percent: int) -> DataFrame:
+def _pairs(left: DataFrame, right: DataFrame, on: list[str], min_percent: int, also: str = "true") -> DataFrame:
     """Distinct pairs of two differently labelled documents in a bucket that can be similar enough.
 
     In the first bucket that two documents share, their overlap is at most what
     is left of either set from there on (`rest`).
     """
     both = left.alias("l").join(right.alias("r"), on).where(F.expr(
-        f"l.label <> r.label and {100 + min_percent} * least(l.rest, r.rest) >= {min_percent} * (l.n + r.n)"))
+        f"l.label <> r.label and {100 + min_percent} * least(l.rest, r.rest) >= {min_percent} * (l.n + r.n) and {also}"))
     first = F.expr("l.doc_id < r.doc_id")
     return both.select(*(F.when(first, F.col(x)).otherwise(F.col(y)).alias(name) for x, y, name in (
         ("l.doc_id", "r.doc_id", "a"), ("r.doc_id", "l.doc_id", "b"), ("l.n", "r.n", "size_a"), ("r.n", "l.n", "size_b")))).distinct()
@@ -139,7 +146,7 @@ def near_duplicate_groups(docs: DataFrame, words_per_ngram: int = 5, min_percent
     packed = docs.mapInPandas(_pack_sets(words_per_ngram, fragments), PACKED_SCHEMA)
     returned = packed.groupBy("fragment").applyInPandas(_find_shared(fragments), RETURNED_SCHEMA)
     sets = stored(returned.groupBy("bucket").applyInPandas(
-        _profile(min_percent), "doc_id long, n_ngrams long, digest binary, prefix array<struct<ngram: long, rest: long>>, ngrams binary"), "ngram-sets")
+        _profile(min_percent), "doc_id long, n_ngrams long, digest binary, n_shared long, sketch array<long>, prefix array<struct<ngram: long, rest: long>>, ngrams binary"), "ngram-sets")
 
     # Documents with equal sets form one class, and its smallest document stands for it.
     profiles = sets.where("digest is not null")
@@ -164,13 +171,18 @@ def near_duplicate_groups(docs: DataFrame, words_per_ngram: int = 5, min_percent
             pivots = labelled.groupBy("ngram").agg(F.min(F.struct(rank.alias("rank"), "doc_id", "n", "rest", "label")).alias("p")).select("ngram", "p.*")
             pairs = _pairs(labelled, pivots, ["ngram"], min_percent)
         else:
-            labelled = stored(labelled, "ngram-labels")
-            in_bucket = labelled.select("ngram", "label").distinct()
-            across = in_bucket.alias("x").join(in_bucket.alias("y"), "ngram").where("x.label < y.label").select(
+            # Buckets whose documents are all connected already need no more comparisons.
+            open_buckets = labelled.groupBy("ngram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+            sketches = heads.select("doc_id", (F.col("n_ngrams") - F.col("n_shared")).alias("alone"), "sketch")
+            labelled = stored(labelled.join(open_buckets.select("ngram"), "ngram", "left_semi").join(sketches, "doc_id"), "ngram-labels")
+            reach = F.expr(f"max({100 + min_percent} * rest - {min_percent} * n)").alias("reach")
+            in_bucket = labelled.groupBy("ngram", "label").agg(reach, F.min("n").alias("n"))
+            across = in_bucket.alias("x").join(in_bucket.alias("y"), "ngram").where(
+                f"x.label < y.label and x.reach >= {min_percent} * y.n and y.reach >= {min_percent} * x.n").select(
                 "ngram", F.col("x.label").alias("label"), F.col("y.label").alias("other"))
-            left = labelled.join(across, ["ngram", "label"])
-            right = labelled.withColumn("other", F.col("label"))
-            pairs = _pairs(left, right, ["ngram", "other"], min_percent)
+            differing = " + ".join(f"bit_count(l.sketch[{k}] ^ r.sketch[{k}])" for k in range(SKETCH_BITS // 64))
+            pairs = _pairs(labelled.join(across, ["ngram", "label"]), labelled.withColumn("other", F.col("label")), ["ngram", "other"], min_percent,
+                           f"{100 + min_percent} * (l.alone + r.alone + {differing}) <= {100 - min_percent} * (l.n + r.n)")
         found = stored(_linked(pairs, parts, min_percent), "ngram-links")
         links = found if links is None else links.unionByName(found)
         labels = connected_components(links)
