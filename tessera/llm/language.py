@@ -81,11 +81,12 @@ def phrase_table(sample: np.ndarray, alphabet: int) -> np.ndarray:
                     state = link[state]
                 link[target] = link[new] = copy
         last = new
-    start = np.ones(alphabet, np.int32)
+    # A letter that the sample lacks is a phrase of its own: the state after it ends one at every code.
+    start = np.full(alphabet, 2 * len(follow) * alphabet + 1, np.int32)
     start[PAD] = 0
     for code, state in follow[0].items():
         start[code] = 2 * state * alphabet + 1
-    table = np.tile(start, len(follow))
+    table = np.tile(start, len(follow) + 1)
     for state, edges in enumerate(follow):
         for code, target in edges.items():
             table[state * alphabet + code] = 2 * target * alphabet

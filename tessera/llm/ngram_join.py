@@ -30,8 +30,9 @@ from tessera.llm.fragments import PACKED_SCHEMA, RETURNED_SCHEMA, TEXT_BYTES_PER
 from tessera.llm.tables import stored
 from tessera.llm.words import RunHasher, words_of
 
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 6
 SKETCH_BITS = 512
+SLICES = 4
 _UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
@@ -95,22 +96,21 @@ def _profile(min_percent: int):
 
 
 def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The shared n-grams of documents, one row for each fragment."""
+    """The shared n-grams of documents, one row for each slice of the global order."""
     for docs in batches:
         rows = []
         for doc_id, packed in zip(docs["doc_id"], docs["ngrams"], strict=True):
             ngrams = np.frombuffer(packed, np.uint64)
-            fragment = ngrams >> np.uint64(48)
-            edges = [0, *(np.flatnonzero(np.diff(fragment)) + 1), len(ngrams)]
-            rows.extend((doc_id, int(fragment[a]), ngrams[a:b].view(np.int64)) for a, b in zip(edges, edges[1:], strict=False))
-        yield pd.DataFrame(rows, columns=["doc_id", "fragment", "keys"])
+            slices = (ngrams % np.uint64(SLICES)).astype(np.int64)
+            rows.extend((doc_id, k, ngrams[slices == k].view(np.int64)) for k in range(SLICES))
+        yield pd.DataFrame(rows, columns=["doc_id", "slice", "keys"])
 
 
 def _linked(pairs: DataFrame, parts: DataFrame, min_percent: int) -> DataFrame:
     """The pairs (a, b, size_a, size_b) whose summed overlap reaches the threshold."""
-    left = parts.select(F.col("doc_id").alias("a"), "fragment", F.col("keys").alias("keys_a"))
-    right = parts.select(F.col("doc_id").alias("b"), "fragment", F.col("keys").alias("keys_b"))
-    overlap = (pairs.join(left, "a").join(right, ["b", "fragment"])
+    left = parts.select(F.col("doc_id").alias("a"), "slice", F.col("keys").alias("keys_a"))
+    right = parts.select(F.col("doc_id").alias("b"), "slice", F.col("keys").alias("keys_b"))
+    overlap = (pairs.join(left, "a").join(right, ["b", "slice"])
                .withColumn("part", F.size(F.array_intersect("keys_a", "keys_b")))
                .groupBy("a", "b", "size_a", "size_b").agg(F.sum("part").alias("both")))
     return overlap.where(F.expr(f"100 * both >= {min_percent} * (size_a + size_b - both)")).select("a", "b")
@@ -157,7 +157,7 @@ def near_duplicate_groups(docs: DataFrame, words_per_ngram: int = 5, min_percent
     held = buckets.groupBy("ngram").agg(F.count("*").alias("docs")).where("docs > 1")
     buckets = stored(buckets.join(held.select("ngram"), "ngram", "left_semi"), "ngram-buckets")
     parts = stored(heads.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "ngrams").mapInPandas(
-        _split, "doc_id long, fragment int, keys array<long>"), "ngram-parts")
+        _split, "doc_id long, slice int, keys array<long>"), "ngram-parts")
 
     links, labels = None, None
     for turn in range(PIVOT_ROUNDS + 1):

@@ -11,7 +11,7 @@ near zero, below that of good text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -69,9 +69,10 @@ def size_difference(text: str | None, good: bytes, bad: bytes) -> float:
 
 def fit_quality(examples: list[tuple[int, str]]) -> QualityModel:
     """Dictionaries from two thirds of the examples, the curve from the rest."""
-    learn = [x for k, x in enumerate(examples) if k % 3]
+    part = [zlib.crc32(text.encode("utf-8", "surrogatepass")) % 3 for _, text in examples]
+    learn = [x for x, k in zip(examples, part, strict=True) if k]
     good, bad = (_dictionary([text for label, text in learn if label == wanted]) for wanted in (1, 0))
-    rest = [(size_difference(text, good, bad), label) for label, text in examples[::3]]
+    rest = [(size_difference(text, good, bad), label) for (label, text), k in zip(examples, part, strict=True) if not k]
     return QualityModel(good, bad, *fit_logistic([x for x, _ in rest], [y for _, y in rest]))
 
 
