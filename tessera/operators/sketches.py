@@ -9,31 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# log2 of the HLL sketch's register count: 2^16 registers give a relative
-# standard error near 0.4%, so a 2% bound holds beyond four standard errors.
-# The sketch is one binary buffer per task (a DataSketches HLL), merged once.
-HLL_LG_K = 16
-# Below this estimate the exact count is computed instead: its shuffle then
-# carries at most that many values per task.
-EXACT_BELOW = 20000
+# log2 of the number of hashes that a theta sketch keeps. Up to that many
+# distinct values it is exact; beyond, 2^16 hashes give a relative standard
+# error near 0.4%, so a 2% bound holds beyond four standard errors. The sketch
+# is one binary buffer per task, merged once.
+THETA_LG_K = 16
 
 
-def hll_estimate(col: str, lg_k: int = HLL_LG_K) -> Column:
-    """HLL sketch estimate of the distinct non-null values of a column."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
-
-
-def approx_distinct(df: DataFrame, col: str, name: str, lg_k: int = HLL_LG_K,
-                    exact_below: int = EXACT_BELOW) -> DataFrame:
-    """One-row estimate of the number of distinct non-null values of `col`.
-
-    An HLL sketch sizes the answer first; when it is small the exact distinct
-    count is cheap, and is returned instead.
-    """
-    estimate = df.agg(hll_estimate(col, lg_k)).first()[0]
-    if estimate < exact_below:
-        return df.agg(F.count_distinct(col).cast("double").alias(name))
-    return df.agg(hll_estimate(col, lg_k).alias(name))
+def approx_distinct(df: DataFrame, col: str, name: str, lg_k: int = THETA_LG_K) -> DataFrame:
+    """One-row estimate of the number of distinct non-null values of `col`, in one pass."""
+    return df.agg(F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_k)).cast("double").alias(name))
 
 
 def approx_quantiles(df: DataFrame, col: str, qs: list[float],

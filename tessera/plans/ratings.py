@@ -130,7 +130,7 @@ def hourly_rating_counts(ratings: DataFrame, late_after_seconds: int = 25 * 3600
     and mean rating. A rating is late, and left out, when it arrived more than
     `late_after_seconds` after the start of its hour."""
     hour = ratings.withColumn("window_start", utc_hour_start("rated_at"))
-    late = (F.unix_seconds("arrived_at") - F.unix_seconds("window_start")) > late_after_seconds
+    late = F.col("arrived_at") > F.col("window_start") + F.make_dt_interval(secs=F.lit(late_after_seconds))
     return hour.filter(~late).groupBy("window_start").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users"),
         F.avg("rating").alias("mean_rating"))

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 # Settings every job relies on: UTC so dates and hours are calendar-UTC, AQE
 # so shuffle partition counts and skewed joins are re-planned at run time.
@@ -59,6 +60,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def read_existing(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The Parquet table at a path, or None if the path doesn't exist.
+
+    Any other failure is raised: taking unreadable history for no history
+    would silently start a maintained table afresh.
+    """
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def materialize(df):
     """Checkpoint a DataFrame reused by several branches of a job.
 

@@ -52,10 +52,18 @@ def stream_hourly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     micro-batch emitted when their hour became final, plus, once the input
     is exhausted, the hours still open."""
     ingest = _run(spark, rating_ingest(spark, table_glob(data_dir, RATINGS.table)))
-    emitted = read_batches(spark, ingest.path("hourly_final"))
+    return hourly_table(spark, ingest)
+
+
+def hourly_table(spark: SparkSession, ingest: LandingIngest) -> DataFrame:
+    """The last row emitted for every final hour, and the current rows of the others."""
+    emitted = read_batches(spark, ingest.path("hourly_final"), keep_partitions=True)
     cells = latest_snapshot(spark, ingest.path("hour_cells"))
     if emitted is None:
         return hour_rows(cells)
+    emitted = emitted.groupBy("window_start").agg(
+        F.max(F.struct("batch", "n_ratings", "n_users", "mean_rating")).alias("last")).select(
+        "window_start", "last.n_ratings", "last.n_users", "last.mean_rating")
     still_open = cells.join(emitted.select("window_start"), "window_start", "left_anti")
     return emitted.unionByName(hour_rows(still_open))
 

@@ -137,15 +137,16 @@ def hourly_cells(late_after_seconds: int = LATE_AFTER_SECONDS) -> Maintainer:
     the rows of hours that can no longer change.
 
     A rating is late when it arrived more than `late_after_seconds` after
-    the start of its hour; that depends only on its own times. Lines are
-    read in arrival order, so once the latest arrival seen passes an hour's
-    start plus `late_after_seconds`, any further rating of that hour would
-    be late: the hour is final and its row is emitted, once, by the batch
-    in which it became final.
+    the start of its hour; that depends only on its own times. Once the
+    latest arrival seen passes an hour's start plus `late_after_seconds`,
+    the hour's row is emitted: any rating that arrives from then on is late.
+    A rating that arrived in time but is processed after that, because its
+    file was read out of order, makes its batch emit a corrected row. The
+    row of the highest batch holds.
     """
     def maintain(spark: SparkSession, valid: DataFrame, batch_id: int, out_dir: str) -> None:
         hour = valid.withColumn("window_start", utc_hour_start("rated_at"))
-        late = (F.unix_seconds("arrived_at") - F.unix_seconds("window_start")) > late_after_seconds
+        late = F.col("arrived_at") > F.col("window_start") + F.make_dt_interval(secs=F.lit(late_after_seconds))
         write_batch(hour.filter(late).select(*RATING_COLUMNS, "window_start"),
                     f"{out_dir}/late", batch_id)
         cells = (hour.filter(~late).groupBy("window_start", "user_id")
@@ -168,12 +169,12 @@ def hourly_cells(late_after_seconds: int = LATE_AFTER_SECONDS) -> Maintainer:
         new = spark.read.parquet(f"{mark_path}/batch={batch_id}").first()["mark"]
         if new is None:
             return
-        closes = F.unix_seconds("window_start") + late_after_seconds
-        done = closes < F.unix_seconds(F.lit(new))
-        if old is not None:
-            done = done & (closes >= F.unix_seconds(F.lit(old)))
-        cells_now = spark.read.parquet(f"{path}/batch={batch_id}")
-        write_batch(hour_rows(cells_now.filter(done)), f"{out_dir}/hourly_final", batch_id)
+        closes = F.col("window_start") + F.make_dt_interval(secs=F.lit(late_after_seconds))
+        touched = cells.select("window_start", F.lit(True).alias("touched")).distinct()
+        due = F.lit(old is None) | F.coalesce(F.col("touched"), closes >= F.lit(old))
+        cells_now = spark.read.parquet(f"{path}/batch={batch_id}").filter(closes < F.lit(new))
+        done = cells_now.join(touched, "window_start", "left").filter(due)
+        write_batch(hour_rows(done), f"{out_dir}/hourly_final", batch_id)
     return maintain
 
 

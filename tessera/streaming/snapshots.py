@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from tessera.session import read_existing
 
 
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
@@ -27,9 +28,8 @@ def read_batches(spark: SparkSession, table_path: str, before: int | None = None
     Filters on the batch column, and on any partition column inside the
     batch folders, prune folders before any file is read.
     """
-    try:
-        df = spark.read.option("basePath", table_path).parquet(f"{table_path}/batch=*")
-    except AnalysisException:
+    df = read_existing(spark.read.option("basePath", table_path), f"{table_path}/batch=*")
+    if df is None:
         return None
     if before is not None:
         df = df.filter(F.col("batch") < before)
@@ -38,9 +38,8 @@ def read_batches(spark: SparkSession, table_path: str, before: int | None = None
 
 def latest_snapshot(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
     """The snapshot of the highest batch id (below `before`), or None."""
-    try:
-        df = spark.read.option("basePath", table_path).parquet(f"{table_path}/batch=*")
-    except AnalysisException:
+    df = read_existing(spark.read.option("basePath", table_path), f"{table_path}/batch=*")
+    if df is None:
         return None
     if before is not None:
         df = df.filter(F.col("batch") < before)

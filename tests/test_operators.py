@@ -99,3 +99,11 @@ def test_combine_rows_and_match_rate(spark):
     assert tuple(profile.match_rate(df, F.col("r") >= 4).first()) == (2, 3, 2 / 3)
     none = spark.createDataFrame([], "r int")
     assert tuple(profile.match_rate(none, F.col("r") >= 4).first()) == (0, 0, None)
+
+
+def test_approximate_distinct_counts_hold_their_bound(spark):
+    from tessera.operators.sketches import approx_distinct
+    for count in (0, 1, 999, 20_000, 400_000):
+        values = spark.range(2 * count).selectExpr(f"concat('v', id % {max(count, 1)}) AS v").unionByName(spark.sql("SELECT CAST(NULL AS STRING) AS v"))
+        got = approx_distinct(values, "v", "n").first()["n"]
+        assert got == count if count < 1000 else abs(got - count) <= 0.02 * count

@@ -7,6 +7,7 @@ arrival order, and feed the files to the stream a few at a time.
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
@@ -162,3 +163,25 @@ def test_final_hours_are_emitted_once(spark, sf001, rating_stream):
     joined = emitted.join(final, "window_start").select(
         emitted["n_ratings"] == final["n_ratings"], emitted["n_users"] == final["n_users"])
     assert all(a and b for a, b in joined.collect())
+
+
+def test_rating_processed_after_its_hour_was_emitted_corrects_the_row(spark, tmp_path):
+    hour = datetime.datetime(2025, 3, 1, 10)
+    def lines(*rows):
+        # Made-up lines: user, and when the line arrived after the start of the hour or of a later one.
+        return spark.createDataFrame([("f.txt", n, hour + datetime.timedelta(seconds=late), f"{user}\t5\t4\t{int(rated.timestamp())}")
+                                      for n, user, late, rated in rows], "file_name string, line_no long, arrived_at timestamp, value string")
+    rated = datetime.datetime(2025, 3, 1, 10, 30, tzinfo=datetime.timezone.utc)
+    ingest = jobs.rating_ingest(spark, "unused", out_dir=str(tmp_path))
+    ingest.process_batch(lines((1, 7, 3600, rated), (2, 8, 90 * 3600, rated + datetime.timedelta(hours=90))), 0)
+    first = {r.window_start: r.n_ratings for r in jobs.hourly_table(spark, ingest).collect()}
+    ingest.process_batch(lines((3, 9, 25 * 3600, rated), (4, 10, 25 * 3600 + 0.5, rated)), 1)
+    second = {r.window_start: r.n_ratings for r in jobs.hourly_table(spark, ingest).collect()}
+    assert (first[hour], second[hour]) == (1, 2)
+
+
+def test_unreadable_history_raises(spark, tmp_path):
+    assert latest_snapshot(spark, str(tmp_path / "none")) is None
+    os.makedirs(tmp_path / "table" / "batch=0")
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        latest_snapshot(spark, str(tmp_path / "table"))
