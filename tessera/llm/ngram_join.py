@@ -176,9 +176,10 @@ def near_duplicate_groups(docs: DataFrame, words_per_ngram: int = 5, min_percent
             sketches = heads.select("doc_id", (F.col("n_ngrams") - F.col("n_shared")).alias("alone"), "sketch")
             labelled = stored(labelled.join(open_buckets.select("ngram"), "ngram", "left_semi").join(sketches, "doc_id"), "ngram-labels")
             reach = F.expr(f"max({100 + min_percent} * rest - {min_percent} * n)").alias("reach")
-            in_bucket = labelled.groupBy("ngram", "label").agg(reach, F.min("n").alias("n"))
+            in_bucket = labelled.groupBy("ngram", "label").agg(reach, F.min("n").alias("n"), F.count("*").alias("docs"))
             across = in_bucket.alias("x").join(in_bucket.alias("y"), "ngram").where(
-                f"x.label < y.label and x.reach >= {min_percent} * y.n and y.reach >= {min_percent} * x.n").select(
+                # The component with fewer documents in the bucket is laid out first.
+                "struct(x.docs, x.label) < struct(y.docs, y.label)").where(f"x.reach >= {min_percent} * y.n and y.reach >= {min_percent} * x.n").select(
                 "ngram", F.col("x.label").alias("label"), F.col("y.label").alias("other"))
             differing = " + ".join(f"bit_count(l.sketch[{k}] ^ r.sketch[{k}])" for k in range(SKETCH_BITS // 64))
             pairs = _pairs(labelled.join(across, ["ngram", "label"]), labelled.withColumn("other", F.col("label")), ["ngram", "other"], min_percent,
