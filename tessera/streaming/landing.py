@@ -214,30 +214,3 @@ def current_users() -> Maintainer:
     return _merge_snapshot(
         "users", lambda u: u.select(*cols),
         lambda d: latest_per_key(d, ["user_id"], USER_ORDER, USER_PAYLOAD))
-
-
-ITEM_PAYLOAD = ["title", "release_date", "release_year"]
-
-
-def current_items() -> Maintainer:
-    """The current catalogue: latest valid line per item_id."""
-    cols = ["item_id", *USER_ORDER, *ITEM_PAYLOAD]
-    return _merge_snapshot(
-        "items", lambda i: i.select(*cols),
-        lambda d: latest_per_key(d, ["item_id"], USER_ORDER, ITEM_PAYLOAD))
-
-
-PAIR_ORDER = ["rated_at", "arrived_at", "file_name", "line_no"]
-
-
-def latest_per_pair() -> Maintainer:
-    """Per (user_id, item_id): the latest rating and the number of ratings."""
-    def contribution(r: DataFrame) -> DataFrame:
-        return r.groupBy("user_id", "item_id").agg(
-            F.max(F.struct(*PAIR_ORDER, "rating")).alias("latest"),
-            F.count(F.lit(1)).alias("n_ratings"))
-
-    def merge(d: DataFrame) -> DataFrame:
-        return d.groupBy("user_id", "item_id").agg(F.max("latest").alias("latest"),
-                                                   F.sum("n_ratings").alias("n_ratings"))
-    return _merge_snapshot("latest_pairs", contribution, merge)
