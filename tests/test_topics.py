@@ -273,3 +273,24 @@ def test_multi_shard_fit_recovers_planted_topics(spark, tmp_dir):
     even = np.mean([by_doc[d] for d in range(0, 120, 2)])
     odd = np.mean([by_doc[d] for d in range(1, 120, 2)])
     assert abs(even - odd) > 0.8
+
+
+def test_traced_likelihood_rises_on_planted_topics_and_matches_the_counts(spark, tmp_dir):
+    # Made-up corpus: every document draws from one of two blocks of terms.
+    rng = np.random.default_rng(5)
+    docs = [(d, [int(10 * (d % 2) + x) for x in rng.integers(0, 10, 30)]) for d in range(60)]
+    corpus = spark.createDataFrame([*docs, (60, [])], "doc_id long, term_ids array<int>")
+    vocab = spark.range(20).select(F.col("id").cast("int").alias("term_id"))
+    settings = gibbs.GibbsSettings(k=2, alpha=0.5, beta=0.1, iterations=13, burn_in=3, sample_lag=4,
+                                   sweeps_per_exchange=4, num_shards=3)
+    fit = gibbs.TopicFit(spark, corpus, vocab, 20, settings, work_dir=tmp_dir + "/t").run(stop_after=0)
+    state = fit.state().collect()
+    nwk = np.zeros((20, 2))
+    for row in state:
+        np.add.at(nwk, (row.term_ids, row.topics), 1)
+    phi = (nwk + 0.1) / (nwk.sum(axis=0) + 20 * 0.1)
+    logs = [np.log(phi[w] @ ((np.bincount(r.topics, minlength=2) + 0.5) / (len(r.topics) + 1))) for r in state for w in r.term_ids]
+    trace = {r.sweep: r for r in fit.run().trace().collect()}
+    assert sorted(trace) == [0, 4, 8] and [trace[i].kept for i in (0, 4, 8)] == [False, True, True]
+    assert trace[0].log_likelihood == pytest.approx(np.mean(logs), abs=1e-8)
+    assert trace[0].log_likelihood < trace[8].log_likelihood < 0
