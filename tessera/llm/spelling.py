@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import stored
 
 LETTER_RUNS = re.compile("[A-Za-zÀ-ÿ]+")
-COUNTED_WORDS = 500_000  # distinct words that a task counts before it sends them on
+COUNTED_WORDS = 100_000  # distinct words that a task counts before it sends them on
 LETTER_GROUPS = 3  # more groups make more and smaller blocks, for vocabularies of many millions
 BLOCK_WORDS = 2000
 PAIRS_PER_TASK = 200
 DIMENSIONS = 64  # letters are counted by code modulo this; sharing a place never moves words apart
-COMPARED_LETTERS = 4_000_000
+COMPARED_LETTERS = 1_000_000
 
 
 def _count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
