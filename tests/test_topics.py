@@ -294,3 +294,57 @@ def test_traced_likelihood_rises_on_planted_topics_and_matches_the_counts(spark,
     assert sorted(trace) == [0, 4, 8] and [trace[i].kept for i in (0, 4, 8)] == [False, True, True]
     assert trace[0].log_likelihood == pytest.approx(np.mean(logs), abs=1e-8)
     assert trace[0].log_likelihood < trace[8].log_likelihood < 0
+
+
+def test_jobs_on_one_corpus_share_one_fit(spark, sf0001, monkeypatch):
+    settings = gibbs.GibbsSettings(iterations=4, burn_in=1, sample_lag=2, tokens_per_shard=500)
+    first = gibbs.average_kept_samples(spark, sf0001, settings).collect()
+
+    def never(*_):
+        raise AssertionError("the model was fitted again")
+    monkeypatch.setattr(gibbs, "gibbs_round", never)
+    assert sorted(gibbs.average_kept_samples(spark, sf0001, settings).collect()) == sorted(first)
+    parts = gibbs.fit_topic_model(spark, sf0001, settings)
+    assert parts.where("part <> 'assignment'").count() == len(first)
+    assert gibbs.topic_fit_convergence(spark, sf0001, settings).count() == 1
+    with pytest.raises(AssertionError, match="fitted again"):
+        gibbs.average_kept_samples(spark, sf0001, gibbs.GibbsSettings(iterations=5, burn_in=1, sample_lag=2, tokens_per_shard=500))
+
+
+def test_packed_shards_give_the_same_model(spark, sf0001, monkeypatch):
+    corpus, vocab, v = gibbs._training(spark, sf0001)
+    settings = gibbs.GibbsSettings(iterations=2, burn_in=0, sample_lag=1, tokens_per_shard=300)
+    models = []
+    for per_core in (1, 100):
+        monkeypatch.setattr(gibbs, "PARTITIONS_PER_CORE", per_core)
+        models.append(sorted(gibbs.fit_topics(spark, corpus, vocab, settings).assignments().collect()))
+    assert models[0] == models[1]
+
+
+def test_long_documents_pad_no_short_ones():
+    rng = np.random.default_rng(4)
+    phi = [rng.random((n, 3)) for n in (0, 1, 3, 4, 40, 900)]
+    ids = np.arange(6)
+    together = infer_documents(ids, phi, 3, 2.0, 5, 42)
+    alone = [infer_documents(ids[d:d + 1], phi[d:d + 1], 3, 2.0, 5, 42)[0] for d in ids]
+    assert np.allclose(together, alone)
+
+
+def test_held_out_likelihood(spark):
+    # Two topics with terms of their own: a document's second half follows its first.
+    phi = spark.createDataFrame([(0, 0, 0.5), (0, 1, 0.5), (1, 2, 0.5), (1, 3, 0.5)], "topic int, term_id int, phi double")
+    fitted = spark.createDataFrame([(1, [0, 1, 2, 3])], "doc_id long, term_ids array<int>")
+    held = spark.createDataFrame([(10, [0, 1, 0, 1, 0]), (20, [2]), (30, [])], "doc_id long, term_ids array<int>")
+    got = gibbs.held_out_likelihood(phi, fitted, held, 4, gibbs.GibbsSettings(k=2, iterations=3)).collect()
+    # Both known tokens are of topic 0: theta is (2 + 2) / (2 + 4).
+    assert [(r["doc_id"], r["n_scored"]) for r in got] == [(10, 3)]
+    assert np.isclose(got[0]["log_likelihood"], np.log(4 / 6 * 0.5)) and np.isclose(got[0]["baseline"], np.log(1.5 / 6))
+
+
+def test_model_evaluation_covers_held_out_documents(spark, sf0001):
+    settings = gibbs.GibbsSettings(iterations=4, burn_in=1, sample_lag=2)
+    clean, _, _ = gibbs._training(spark, sf0001)
+    expected = {r["doc_id"]: len(r["term_ids"]) for r in clean.collect() if r["doc_id"] % 10 == 0 and len(r["term_ids"]) > 1}
+    got = gibbs.evaluate_topic_model(spark, sf0001, settings).collect()
+    assert {r["doc_id"]: r["n_scored"] for r in got} == {d: n - n // 2 for d, n in expected.items()}
+    assert all(r["log_likelihood"] < 0 for r in got)
