@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.words import mix
 
-TEXT_BYTES_PER_FRAGMENT = 24 << 20
+TEXT_BYTES_PER_FRAGMENT = 8 << 20
 PACKED_SCHEMA = "fragment int, ids binary, sizes binary, keys binary"
 KEYS_PER_PACK = 1_000_000
 RETURNED_SCHEMA = "bucket int, fragment int, ids binary, sizes binary, kept binary, keys binary, notes binary"
