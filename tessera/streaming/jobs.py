@@ -87,7 +87,7 @@ def purchase_ingest(spark: SparkSession, source_path: str, out_dir: str | None =
 def stream_daily_purchase_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, buyers and exact revenue per landing day."""
     ingest = _run(spark, purchase_ingest(spark, table_glob(data_dir, PURCHASES.table)))
-    cells = latest_snapshot(spark, ingest.path("day_cells"))
+    cells = latest_snapshot(spark, ingest.path("day_cells")).where("n > 0")
     return cells.groupBy("day").agg(F.sum("n").cast("bigint").alias("n_purchases"),
                                     F.count(F.lit(1)).alias("n_users"),
                                     F.sum("revenue").cast("decimal(18,2)").alias("revenue"))

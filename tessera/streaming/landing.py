@@ -5,12 +5,15 @@
 Each micro-batch:
 
 1. collapses copies of a line inside the batch to the earliest arrival;
-2. drops lines already seen in earlier batches, by an anti-join with the
-   registry of seen line keys (a copy arriving days later adds nothing);
-3. parses the new lines with the source's rules and writes the typed rows,
-   the quarantine and the new registry keys under `batch=<id>`;
-4. hands the new valid rows to the maintainers, which merge them into their
-   tables' next snapshot.
+2. drops lines of which an earlier copy has been seen, by a join with the
+   registry of seen lines (a copy arriving days later adds nothing);
+3. parses the remaining lines with the source's rules and writes the typed
+   rows, the quarantine and the new registry entries under `batch=<id>`;
+4. hands the changes to the maintainers, which merge them into their tables.
+
+The earliest copy of a line counts, in whatever order files are processed. A
+copy that turns out to be earlier than the one seen so far replaces it: the
+changes then hold the new row with sign 1 and the old one with sign -1.
 
 Progress lives in the query's checkpoint and every write is keyed by the
 batch id, so a stop and restart at any point loses and repeats nothing.
@@ -29,7 +32,7 @@ from tessera.functions.fields import utc_day, utc_hour_start
 from tessera.operators.merge import latest_per_key
 from tessera.plans.landing import PARSERS, QUARANTINE_COLUMNS, RATING_COLUMNS
 from tessera.sources.landing import LINE_KEY, LandingSource, collapse_copies
-from tessera.streaming.snapshots import latest_snapshot, read_batches, write_batch
+from tessera.streaming.snapshots import latest_snapshot, merge_snapshot, read_batches, write_batch
 
 LINE_SCHEMA = "file_name string, line_no bigint, arrived_at timestamp, value string"
 
@@ -75,18 +78,23 @@ class LandingIngest:
         buckets = [r.bucket for r in lines.select("bucket").distinct().collect()]
         seen = read_batches(spark, self.path("seen_lines"), before=batch_id, keep_partitions=True)
         if seen is not None and buckets:
-            seen = seen.filter(F.col("bucket").isin(buckets)).select(*LINE_KEY, "bucket")
-            lines = lines.join(seen, [*LINE_KEY, "bucket"], "left_anti")
+            first = seen.filter(F.col("bucket").isin(buckets)).groupBy(*LINE_KEY, "bucket").agg(F.min("arrived_at").alias("seen_at"))
+            lines = lines.join(first, [*LINE_KEY, "bucket"], "left").where("seen_at is null or arrived_at < seen_at")
+        else:
+            lines = lines.withColumn("seen_at", F.lit(None).cast("timestamp"))
         parsed = PARSERS[self.source.name](lines).persist()
         try:
-            (parsed.select(*LINE_KEY, "bucket").write.mode("overwrite").partitionBy("bucket")
+            (parsed.select(*LINE_KEY, "arrived_at", "bucket").write.mode("overwrite").partitionBy("bucket")
              .parquet(f"{self.path('seen_lines')}/batch={batch_id}"))
-            valid = parsed.filter("is_valid")
+            valid, replaced = parsed.filter("is_valid"), parsed.filter("seen_at is not null")
+            write_batch(replaced.select(*LINE_KEY, F.col("seen_at").alias("arrived_at")), self.path("replaced"), batch_id)
             write_batch(valid.select(*self.columns), self.path("table"), batch_id)
-            write_batch(parsed.filter(~F.col("is_valid")).select(*QUARANTINE_COLUMNS),
+            write_batch(parsed.filter("not is_valid and seen_at is null").select(*QUARANTINE_COLUMNS),
                         self.path("quarantine"), batch_id)
+            changes = valid.withColumn("sign", F.lit(1)).unionByName(
+                valid.filter("seen_at is not null").withColumn("arrived_at", F.col("seen_at")).withColumn("sign", F.lit(-1)))
             for maintain in self.maintainers:
-                maintain(spark, valid, batch_id, self.out_dir)
+                maintain(spark, changes, batch_id, self.out_dir)
         finally:
             parsed.unpersist()
 
@@ -101,32 +109,28 @@ class LandingIngest:
         return writer.start()
 
     def table(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.path("table"))
+        """The typed rows of all valid lines, each from its earliest copy."""
+        return standing_rows(spark, self.out_dir, "table")
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         return read_batches(spark, self.path("quarantine"))
 
 
-# -- maintainers ---------------------------------------------------------------
+def standing_rows(spark: SparkSession, out_dir: str, name: str, before: int | None = None) -> DataFrame:
+    """Rows of all batches (below `before`), but for those whose line has an earlier copy by now."""
+    rows = read_batches(spark, f"{out_dir}/{name}", before)
+    return rows.join(read_batches(spark, f"{out_dir}/replaced", before), [*LINE_KEY, "arrived_at"], "left_anti").select(*rows.columns)
 
-def _merge_snapshot(name: str, contribution: Callable[[DataFrame], DataFrame],
-                    merge: Callable[[DataFrame], DataFrame]) -> Maintainer:
-    """A maintainer whose snapshot is merge(previous snapshot + this batch)."""
-    def maintain(spark: SparkSession, valid: DataFrame, batch_id: int, out_dir: str) -> None:
-        path = f"{out_dir}/{name}"
-        new = contribution(valid)
-        prev = latest_snapshot(spark, path, before=batch_id)
-        combined = new if prev is None else prev.unionByName(new)
-        write_batch(merge(combined), path, batch_id)
-    return maintain
 
+# -- maintainers ---------------------------------------------------------------
 
 def counts_by_item() -> Maintainer:
     """Running rating counts per item."""
-    return _merge_snapshot(
-        "item_counts",
-        lambda r: r.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_ratings")),
-        lambda d: d.groupBy("item_id").agg(F.sum("n_ratings").alias("n_ratings")))
+    def maintain(spark: SparkSession, changes: DataFrame, batch_id: int, out_dir: str) -> None:
+        new = changes.groupBy("item_id").agg(F.sum("sign").alias("n_ratings"))
+        merge_snapshot(spark, new, "item_id", lambda d: d.groupBy("item_id").agg(F.sum("n_ratings").alias("n_ratings")),
+                       f"{out_dir}/item_counts", batch_id)
+    return maintain
 
 
 LATE_AFTER_SECONDS = 25 * 3600
@@ -144,22 +148,20 @@ def hourly_cells(late_after_seconds: int = LATE_AFTER_SECONDS) -> Maintainer:
     file was read out of order, makes its batch emit a corrected row. The
     row of the highest batch holds.
     """
-    def maintain(spark: SparkSession, valid: DataFrame, batch_id: int, out_dir: str) -> None:
-        hour = valid.withColumn("window_start", utc_hour_start("rated_at"))
+    def maintain(spark: SparkSession, changes: DataFrame, batch_id: int, out_dir: str) -> None:
+        hour = changes.withColumn("window_start", utc_hour_start("rated_at"))
         late = F.col("arrived_at") > F.col("window_start") + F.make_dt_interval(secs=F.lit(late_after_seconds))
-        write_batch(hour.filter(late).select(*RATING_COLUMNS, "window_start"),
+        write_batch(hour.filter(late & (F.col("sign") > 0)).select(*RATING_COLUMNS, "window_start"),
                     f"{out_dir}/late", batch_id)
         cells = (hour.filter(~late).groupBy("window_start", "user_id")
-                 .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("bigint")).alias("s")))
+                 .agg(F.sum("sign").alias("n"), F.sum(F.col("rating").cast("bigint") * F.col("sign")).alias("s")))
         path = f"{out_dir}/hour_cells"
-        prev = latest_snapshot(spark, path, before=batch_id)
-        combined = cells if prev is None else prev.unionByName(cells)
-        write_batch(combined.groupBy("window_start", "user_id")
-                    .agg(F.sum("n").alias("n"), F.sum("s").alias("s")), path, batch_id)
+        merge_snapshot(spark, cells, "window_start", lambda d: d.groupBy("window_start", "user_id").agg(
+            F.sum("n").alias("n"), F.sum("s").alias("s")), path, batch_id)
         # Latest arrival seen so far, kept as a one-row snapshot.
         mark_path = f"{out_dir}/arrival_mark"
         prev_mark = latest_snapshot(spark, mark_path, before=batch_id)
-        marks = valid.agg(F.max("arrived_at").alias("mark"))
+        marks = changes.agg(F.max("arrived_at").alias("mark"))
         if prev_mark is not None:
             marks = marks.unionByName(prev_mark).agg(F.max("mark").alias("mark"))
         write_batch(marks, mark_path, batch_id)
@@ -172,7 +174,7 @@ def hourly_cells(late_after_seconds: int = LATE_AFTER_SECONDS) -> Maintainer:
         closes = F.col("window_start") + F.make_dt_interval(secs=F.lit(late_after_seconds))
         touched = cells.select("window_start", F.lit(True).alias("touched")).distinct()
         due = F.lit(old is None) | F.coalesce(F.col("touched"), closes >= F.lit(old))
-        cells_now = spark.read.parquet(f"{path}/batch={batch_id}").filter(closes < F.lit(new))
+        cells_now = latest_snapshot(spark, path, before=batch_id + 1).filter(closes < F.lit(new))
         done = cells_now.join(touched, "window_start", "left").filter(due)
         write_batch(hour_rows(done), f"{out_dir}/hourly_final", batch_id)
     return maintain
@@ -187,20 +189,21 @@ def hour_rows(cells: DataFrame) -> DataFrame:
 
 def first_seen() -> Maintainer:
     """Each user's earliest rating time so far; late lines can move it."""
-    return _merge_snapshot(
-        "first_seen",
-        lambda r: r.groupBy("user_id").agg(F.min("rated_at").alias("first_rated_at")),
-        lambda d: d.groupBy("user_id").agg(F.min("first_rated_at").alias("first_rated_at")))
+    def maintain(spark: SparkSession, changes: DataFrame, batch_id: int, out_dir: str) -> None:
+        new = changes.groupBy("user_id").agg(F.min("rated_at").alias("first_rated_at"))
+        merge_snapshot(spark, new, "user_id", lambda d: d.groupBy("user_id").agg(F.min("first_rated_at").alias("first_rated_at")),
+                       f"{out_dir}/first_seen", batch_id)
+    return maintain
 
 
 def daily_purchase_cells() -> Maintainer:
-    """Per (landing day, buyer) purchases and exact revenue."""
-    return _merge_snapshot(
-        "day_cells",
-        lambda p: p.groupBy(utc_day("arrived_at").alias("day"), "user")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("revenue")),
-        lambda d: d.groupBy("day", "user").agg(F.sum("n").alias("n"),
-                                               F.sum("revenue").alias("revenue")))
+    """Per (landing day, buyer) purchases and exact revenue; a cell whose purchases all moved to an earlier day has none."""
+    def maintain(spark: SparkSession, changes: DataFrame, batch_id: int, out_dir: str) -> None:
+        new = changes.groupBy(utc_day("arrived_at").alias("day"), "user").agg(
+            F.sum("sign").alias("n"), F.sum(F.col("price") * F.col("sign")).cast("decimal(38,2)").alias("revenue"))
+        merge_snapshot(spark, new, "day", lambda d: d.groupBy("day", "user").agg(
+            F.sum("n").alias("n"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")), f"{out_dir}/day_cells", batch_id)
+    return maintain
 
 
 USER_ORDER = ["arrived_at", "file_name", "line_no"]
@@ -211,6 +214,14 @@ def current_users() -> Maintainer:
     """The current users table: a batch's line replaces a stored row only
     when it is later by (arrived_at, file_name, line_no)."""
     cols = ["user_id", *USER_ORDER, *USER_PAYLOAD]
-    return _merge_snapshot(
-        "users", lambda u: u.select(*cols),
-        lambda d: latest_per_key(d, ["user_id"], USER_ORDER, USER_PAYLOAD))
+
+    def maintain(spark: SparkSession, changes: DataFrame, batch_id: int, out_dir: str) -> None:
+        new = changes.filter("sign > 0").select(*cols)
+        moved = changes.filter("sign < 0").select("user_id").distinct()
+        restated = None if moved.isEmpty() else moved
+        if restated is not None:
+            # A line may have been a user's last one only as long as its earlier copy was unknown.
+            new = new.unionByName(standing_rows(spark, out_dir, "table", batch_id + 1).join(moved, "user_id", "left_semi").select(*cols))
+        merge_snapshot(spark, new, "user_id", lambda d: latest_per_key(d, ["user_id"], USER_ORDER, USER_PAYLOAD),
+                       f"{out_dir}/users", batch_id, restated)
+    return maintain

@@ -180,6 +180,65 @@ def test_rating_processed_after_its_hour_was_emitted_corrects_the_row(spark, tmp
     assert (first[hour], second[hour]) == (1, 2)
 
 
+HOUR = datetime.datetime(2025, 3, 1, 10)
+
+
+def _lines(spark, *rows):
+    """Made-up lines: (line number, hours after HOUR that the copy arrived, value)."""
+    return spark.createDataFrame([("f.txt", n, HOUR + datetime.timedelta(hours=late), value) for n, late, value in rows],
+                                 "file_name string, line_no long, arrived_at timestamp, value string")
+
+
+def _rating(user, item=5):
+    return f"{user}\t{item}\t4\t{int(HOUR.replace(tzinfo=datetime.timezone.utc).timestamp()) + 60}"
+
+
+def test_earlier_copy_processed_later_counts(spark, tmp_path):
+    # The late copy of line 1 comes first, its on-time copy in the next batch, an even later one in the last.
+    batches = [_lines(spark, (1, 90, _rating(7)), (2, 1, _rating(8))), _lines(spark, (1, 2, _rating(7))), _lines(spark, (1, 95, _rating(7)))]
+    ingest = jobs.rating_ingest(spark, "unused", out_dir=str(tmp_path))
+    for batch_id, lines in enumerate(batches):
+        ingest.process_batch(lines, batch_id)
+    ingest.process_batch(batches[2], 2)
+    assert [(r.window_start, r.n_ratings, r.n_users) for r in jobs.hourly_table(spark, ingest).collect()] == [(HOUR, 2, 2)]
+    assert sorted((r.line_no, r.arrived_at) for r in ingest.table(spark).collect()) == [
+        (1, HOUR + datetime.timedelta(hours=2)), (2, HOUR + datetime.timedelta(hours=1))]
+    assert [tuple(r) for r in latest_snapshot(spark, ingest.path("item_counts")).select("item_id", "n_ratings").collect()] == [("5", 2)]
+
+
+def test_earlier_copy_gives_way_to_a_users_later_line(spark, tmp_path):
+    ingest = jobs.user_ingest(spark, "unused", out_dir=str(tmp_path))
+    # Line 1 seems to be the last one until its first copy turns up.
+    ingest.process_batch(_lines(spark, (1, 50, "u|20|M|writer|123"), (2, 30, "u|30|M|writer|123"), (3, 1, "v|40|F|artist|9")), 0)
+    ingest.process_batch(_lines(spark, (1, 2, "u|20|M|writer|123")), 1)
+    users = latest_snapshot(spark, ingest.path("users"))
+    assert {r.user_id: r.age for r in users.collect()} == {"u": 30, "v": 40}
+
+
+def test_purchase_moves_to_the_day_of_its_first_copy(spark, tmp_path):
+    ingest = jobs.purchase_ingest(spark, "unused", out_dir=str(tmp_path))
+    ingest.process_batch(_lines(spark, (1, 40, "ann,pen,1.50")), 0)
+    ingest.process_batch(_lines(spark, (1, 2, "ann,pen,1.50")), 1)
+    cells = latest_snapshot(spark, ingest.path("day_cells")).where("n > 0").collect()
+    assert [(r.day, r.n, float(r.revenue)) for r in cells] == [(HOUR.date(), 1, 1.5)]
+
+
+def test_only_late_ratings_give_no_hours(spark, tmp_path):
+    ingest = jobs.rating_ingest(spark, "unused", out_dir=str(tmp_path))
+    ingest.process_batch(_lines(spark, (1, 90, _rating(7))), 0)
+    assert jobs.hourly_table(spark, ingest).collect() == []
+
+
+def test_batch_rewrites_only_its_own_buckets(spark, tmp_path):
+    ingest = jobs.rating_ingest(spark, "unused", out_dir=str(tmp_path))
+    ingest.process_batch(_lines(spark, *((n, 1, _rating(n, item=n)) for n in range(200))), 0)
+    ingest.process_batch(_lines(spark, (500, 2, _rating(500, item=3))), 1)
+    first, second = (len([b for b in os.listdir(tmp_path / "item_counts" / f"batch={k}") if b.startswith("bucket=")]) for k in (0, 1))
+    assert (first, second) == (16, 1)
+    counts = {r.item_id: r.n_ratings for r in latest_snapshot(spark, ingest.path("item_counts")).collect()}
+    assert counts == {str(n): 2 if n == 3 else 1 for n in range(200)}
+
+
 def test_unreadable_history_raises(spark, tmp_path):
     assert latest_snapshot(spark, str(tmp_path / "none")) is None
     os.makedirs(tmp_path / "table" / "batch=0")
