@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.merge import latest_per_key
@@ -63,6 +63,26 @@ def merge_user_lines(spark: SparkSession, lines: DataFrame, table_dir: str,
         valid, ["user_id"], ARRIVAL_ORDER, ["age", "gender", "occupation", "zip_code"]).select(*USER_COLUMNS))
 
 
+def user_versions(lines: DataFrame) -> DataFrame:
+    """Every version of each user's profile, with the time from and to which it was in force.
+
+    `lines` are valid user lines. Of a user's lines that arrived together only
+    the last counts, and a line that repeats the profile before it starts no
+    version. `valid_to` is null for the current version.
+    """
+    profile = ["age", "gender", "occupation", "zip_code"]
+    last = latest_per_key(lines, ["user_id", "arrived_at"], ["file_name", "line_no"], profile)
+    in_order = Window.partitionBy("user_id").orderBy("arrived_at")
+    now = F.struct(*profile)
+    starts = last.withColumn("before", F.lag(now).over(in_order)).where(F.col("before").isNull() | ~now.eqNullSafe(F.col("before")))
+    return starts.select("user_id", F.col("arrived_at").alias("valid_from"), F.lead("arrived_at").over(in_order).alias("valid_to"), *profile)
+
+
+def merge_user_history(spark: SparkSession, lines: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
+    """Merge a batch of user lines; returns the history table, with replaced versions closed."""
+    return _merge(spark, USERS, lines, table_dir, batch_id, ["user_id"], user_versions)
+
+
 def merge_item_lines(spark: SparkSession, lines: DataFrame, table_dir: str,
                      batch_id: int) -> DataFrame:
     """Merge a batch of catalogue lines; returns the current items table."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.fields import COMMA, PIPE, TAB
@@ -45,26 +45,27 @@ def read_lines(spark: SparkSession, data_dir: str, source: LandingSource) -> Dat
         "file_name", "line_no", "arrived_at", "value")
 
 
-def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_text_lines(spark: SparkSession, paths: str | list[str], line_sep: str | None = "\n") -> DataFrame:
     """Read delimited text files as landing lines.
 
     One row per physical line, blank lines included, with the file's path as
     file_name, the 1-based line number and the file's modification time as
-    arrived_at. Line numbers come from each file's own order, so a file must
-    not be split across tasks: whole files are read one per row and then
-    exploded, which keeps the job parallel across files.
+    arrived_at. With `line_sep` None, a line ends at a line feed, a carriage
+    return, or both together.
+
+    A large file is read in splits by several tasks. A first pass counts the
+    lines of every split; the lines before a split give its first number.
     """
-    files = (spark.read.text(paths, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_name"),
-                     F.col("_metadata.file_modification_time").alias("arrived_at"),
-                     F.col("value").alias("text")))
-    lines = F.split(F.regexp_replace("text", r"\n\z", ""), "\n", -1)
-    return (files
-            .select("file_name", "arrived_at",
-                    F.posexplode(F.when(F.col("text") == "", F.array())
-                                 .otherwise(lines)).alias("pos", "value"))
-            .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                    "arrived_at", "value"))
+    reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
+    # Rows are numbered through within each task, so a split's rows have consecutive numbers.
+    lines = reader.text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("_metadata.file_block_start").alias("split_start"), F.monotonically_increasing_id().alias("row"), "value")
+    splits = lines.groupBy("file_name", "split_start").agg(F.min("row").alias("first_row"), F.count("*").alias("n_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file_name", "split_start", "first_row", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)).alias("lines_before"))
+    return lines.join(starts, ["file_name", "split_start"]).select(
+        "file_name", (F.col("row") - F.col("first_row") + F.col("lines_before") + 1).alias("line_no"), "arrived_at", "value")
 
 
 def collapse_copies(lines: DataFrame, with_copies: bool = False) -> DataFrame:

@@ -72,6 +72,19 @@ def latest_snapshot(spark: SparkSession, table_path: str, before: int | None = N
     return spark.read.parquet(*chosen) if chosen else spark.read.parquet(min(folders.values())).limit(0)
 
 
+def publish(df: DataFrame, table_path: str, *partition_columns: str) -> DataFrame:
+    """Write a table as a new version and return it as written.
+
+    `latest_snapshot` gives readers the old version until the new one is
+    complete, and a version left half-written by a failure is never read.
+    """
+    spark = df.sparkSession
+    version = 1 + max((batch for batch, _ in _written(spark, table_path)), default=-1)
+    path = f"{table_path}/batch={version}"
+    df.write.partitionBy(*partition_columns).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 STATE_BUCKETS = 16
 
 
