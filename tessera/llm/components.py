@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.memory import releasing
 from tessera.llm.tables import stored
 
 LINKS_PER_TASK = 2_000_000
@@ -51,7 +52,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         if state == before:
             break
         before, tasks = state, -(-state[0] // LINKS_PER_TASK)
-        stars = (edges.repartition(tasks, "v") if tasks > 1 else edges.coalesce(1)).mapInPandas(_stars, "v long, u long")
+        stars = (edges.repartition(tasks, "v") if tasks > 1 else edges.coalesce(1)).mapInPandas(releasing(_stars), "v long, u long")
         if tasks <= 1:
             edges = stored(stars, "links")
             break

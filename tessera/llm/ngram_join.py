@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.fragments import PACKED_SCHEMA, RETURNED_SCHEMA, TEXT_BYTES_PER_FRAGMENT, Bucket, Fragment, fragment_count, pack
+from tessera.llm.memory import release_memory, releasing
 from tessera.llm.tables import stored
 from tessera.llm.words import RunHasher, words_of
 
@@ -59,6 +60,7 @@ def _find_shared(fragments: int):
     Their note is the document frequency on a logarithmic scale.
     """
     def run(rows: pd.DataFrame) -> pd.DataFrame:
+        release_memory()
         part = Fragment(rows, merge=True)
         order, runs = part.by_key()
         holders = np.diff(np.append(runs, len(order)))
@@ -77,6 +79,7 @@ def _sketch(ngrams: np.ndarray) -> np.ndarray:
 def _profile(min_percent: int):
     """Each document's size; if it shares enough n-grams, also those, their digest and their prefix."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
+        release_memory()
         bucket, out = Bucket(rows), []
         for k, (doc_id, size, n_shared) in enumerate(zip(bucket.ids.tolist(), bucket.sizes.tolist(), bucket.kept.tolist(), strict=True)):
             if 100 * n_shared < min_percent * size:
@@ -143,7 +146,7 @@ def near_duplicate_groups(docs: DataFrame, words_per_ngram: int = 5, min_percent
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     fragments = fragment_count(docs, text_bytes=text_bytes_per_fragment)
-    packed = docs.mapInPandas(_pack_sets(words_per_ngram, fragments), PACKED_SCHEMA)
+    packed = docs.mapInPandas(releasing(_pack_sets(words_per_ngram, fragments)), PACKED_SCHEMA)
     returned = packed.groupBy("fragment").applyInPandas(_find_shared(fragments), RETURNED_SCHEMA)
     sets = stored(returned.groupBy("bucket").applyInPandas(
         _profile(min_percent), "doc_id long, n_ngrams long, digest binary, n_shared long, sketch array<long>, prefix array<struct<ngram: long, rest: long>>, ngrams binary"), "ngram-sets")
@@ -157,7 +160,7 @@ def near_duplicate_groups(docs: DataFrame, words_per_ngram: int = 5, min_percent
     held = buckets.groupBy("ngram").agg(F.count("*").alias("docs")).where("docs > 1")
     buckets = stored(buckets.join(held.select("ngram"), "ngram", "left_semi"), "ngram-buckets")
     parts = stored(heads.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "ngrams").mapInPandas(
-        _split, "doc_id long, slice int, keys array<long>"), "ngram-parts")
+        releasing(_split), "doc_id long, slice int, keys array<long>"), "ngram-parts")
 
     links, labels = None, None
     for turn in range(PIVOT_ROUNDS + 1):

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.labelled import documents_and_labels, held_out, labelled_texts, sample_by_label
+from tessera.llm.memory import release_memory
 
 SAMPLE_ROWS = 1500
 SIZES = (4, 6, 9)
@@ -108,8 +109,11 @@ def _score(text: Column, model: ToxicityModel) -> Column:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = ToxicityScorer(model)
-        for texts in batches:
-            yield pd.Series([scorer.score(t) for t in texts], dtype=float)
+        try:
+            for texts in batches:
+                yield pd.Series([scorer.score(t) for t in texts], dtype=float)
+        finally:
+            release_memory()
     return score(text)
 
 
