@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.llm.memory import release_memory
 from tessera.session import scratch_path
 
 
@@ -29,4 +30,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = shared_path(df.sparkSession, name)
     df.write.parquet(path)
+    release_memory()
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -124,7 +124,9 @@ def without_toxic_documents(docs: DataFrame, model: ToxicityModel, threshold: fl
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_ROWS) -> ToxicityModel:
     """A model from about `per_label` toxic and as many clean documents among (doc_id, toxic)."""
-    return fit_toxicity(labelled_texts(docs, sample_by_label(labels, "toxic", per_label)))
+    model = fit_toxicity(labelled_texts(docs, sample_by_label(labels, "toxic", per_label)))
+    release_memory()
+    return model
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
