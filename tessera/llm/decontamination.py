@@ -4,6 +4,7 @@ Pigeonhole: an item that may differ by k edits is split into k + 1 pieces. At
 least one piece must stand unchanged in any passage within k edits. One
 automaton finds the exact hits of all pieces in a single pass over a text, and
 the passage around each hit is verified by Myers' bit-parallel edit distance.
+An item too short for any edit is a single piece, and its hits must be whole words.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EDIT_PERCENT = 8
-MIN_ITEM_CHARS = 40
 BLOCK_CHARS = 4_000_000
 
 
@@ -47,6 +47,11 @@ def best_distance(pattern: str, text: str) -> int:
     return best
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """True if the stretch doesn't begin or end inside a word."""
+    return not any(0 < k < len(text) and text[k - 1].isalnum() and text[k].isalnum() for k in (start, end))
+
+
 class ItemFinder:
     """Finds items in texts within `edit_percent` percent of the item's length."""
 
@@ -71,6 +76,10 @@ class ItemFinder:
         found: dict[int, int] = {}
         for index, at in starts.items():
             item_id, item, edits = self.items[index]
+            if not edits:
+                if any(stands_alone(text, start, start + len(item)) for start in at):
+                    found[item_id] = 0
+                continue
             best, checked = edits + 1, -1
             for start in [] if item in text else sorted(at):
                 # Starts within one verified stretch need no second look.
@@ -88,13 +97,13 @@ def _finder(items: tuple[tuple[int, str], ...], edit_percent: int) -> ItemFinder
     return ItemFinder(items, edit_percent)
 
 
-def _item_blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iterator[tuple[tuple[int, str], ...]]:
+def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[tuple[tuple[int, str], ...]]:
     """The items in blocks of bounded size; each block is sent to all tasks."""
     block, chars = [], 0
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null and text is not null").distinct()
     for item_id, text in items.toLocalIterator():
         text = normalized(text)
-        if len(text) < min_chars:
+        if not text:
             continue
         if block and chars + len(text) > block_chars:
             yield tuple(sorted(block))
@@ -105,14 +114,15 @@ def _item_blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iter
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, edit_percent: int = EDIT_PERCENT,
-                           min_item_chars: int = MIN_ITEM_CHARS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+                           block_chars: int = BLOCK_CHARS) -> DataFrame:
     """(doc_id, item_id, edits) for every benchmark item that stands in a document.
 
     Case and the kind of white space don't count. An item may differ by
-    `edit_percent` percent of its characters. Items with fewer than
-    `min_item_chars` characters say too little to prove a leak and are left
-    out, as are null items and rows without a doc_id. Null texts contain
-    nothing. Rows that share a doc_id count together: each item is reported
+    `edit_percent` percent of its characters, rounded down. Items too short
+    for one edit are found where they stand unchanged as whole words; leave
+    out of `benchmark` what is too common to prove a leak. Null and blank
+    items and rows without a doc_id are left out. Null texts contain nothing.
+    Rows that share a doc_id count together: each item is reported
     once, with its fewest edits. Whatever the benchmark's size, only blocks of
     `block_chars` characters are sent to the tasks, each for a pass of its own.
     """
@@ -127,7 +137,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, edit_percent:
                                    columns=["doc_id", "item_id", "edits"])
         return texts.mapInPandas(run if items else lambda batches: iter(()), "doc_id long, item_id long, edits int")
 
-    found = reduce(DataFrame.unionByName, map(passes, _item_blocks(benchmark, min_item_chars, block_chars)))
+    found = reduce(DataFrame.unionByName, map(passes, _item_blocks(benchmark, block_chars)))
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+MAX_SAMPLE_CHARS = 50_000_000
+
 
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """True for documents whose crc32 of the id as text falls in one fold: never learned from."""
@@ -38,14 +40,17 @@ def sample_evenly(rows: DataFrame, label: str, total: int, seed: int = 0) -> Dat
     return rows.where(_draw(seed) < total / max(1, rows.count()))
 
 
-def labelled_texts(docs: DataFrame, chosen: DataFrame) -> list[tuple[object, str]]:
-    """(label, text) of the chosen documents, in order of doc_id.
+def labelled_texts(docs: DataFrame, chosen: DataFrame, max_chars: int = MAX_SAMPLE_CHARS) -> list[tuple[object, str]]:
+    """(label, whole text) of the chosen documents, in order of doc_id.
 
     `chosen` is a bounded sample, so it is sent to the scan of the documents
-    and no text is shuffled.
+    and no other text is shuffled. The texts of a label have at most `max_chars`
+    characters together; where there are more, the longest documents are left out.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("text is not null")
-    found = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text").collect()
+    shortest_first = Window.partitionBy("label").orderBy(F.length("text"), "doc_id", "text").rowsBetween(Window.unboundedPreceding, 0)
+    found = texts.join(F.broadcast(chosen), "doc_id").withColumn("total", F.sum(F.length("text")).over(shortest_first)).where(
+        F.col("total") <= max_chars).select("doc_id", "label", "text").collect()
     return [(r["label"], r["text"]) for r in sorted(found, key=lambda r: (r["doc_id"], str(r["label"]), r["text"]))]
 
 

@@ -141,14 +141,14 @@ def _model(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
 
 
 def language_samples(docs: DataFrame, learn: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> tuple[tuple[str, str], ...]:
-    """Up to `chars` characters of labelled text per language, from about `rows` documents each.
+    """The whole texts of about `rows` labelled documents per language, with at most `chars` characters together.
 
-    `learn` holds (doc_id, lang). Long documents share the space evenly.
+    `learn` holds (doc_id, lang). Where the texts have more characters, the longest documents are left out.
     """
     texts = defaultdict(list)
-    for lang, text in labelled_texts(docs, sample_by_label(learn, "lang", rows)):
+    for lang, text in labelled_texts(docs, sample_by_label(learn, "lang", rows), chars):
         texts[str(lang)].append(text)
-    return tuple((lang, "\n".join(t[:max(1, chars // len(own))] for t in own)) for lang, own in sorted(texts.items()))
+    return tuple((lang, "\n".join(own)) for lang, own in sorted(texts.items()))
 
 
 def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:

@@ -42,12 +42,12 @@ def _blocks(text: str) -> list[bytes]:
 
 
 def _dictionary(texts: list[str]) -> bytes:
-    """A trained dictionary; too little text to train on serves as one itself."""
+    """A trained dictionary; too little text to train on serves, whole, as one itself."""
     samples = [block for text in texts for block in _blocks(text)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(samples)[-DICTIONARY_BYTES:]
+        return b"".join(samples)
 
 
 @lru_cache(maxsize=8)

@@ -12,6 +12,7 @@ corpus, and everything runs as built-in column expressions.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 
 from tessera.llm.tables import stored
 
-MAX_RULES = 100_000
 PAGE_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
 
@@ -33,7 +33,8 @@ class Bloom(NamedTuple):
     seed: int
 
     def holds(self, key: Column) -> Column:
-        words = F.lit(self.words).cast("array<long>")
+        # One string is handed over much faster than a value for each word; it is turned into an array once, while planning.
+        words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<long>")
         found = F.lit(True)
         for bit in _bits(key, len(self.words), self.hashes, self.seed):
             found = found & (F.getbit(F.get(words, (bit / 64).cast("int")), (bit % 64).cast("int")) == 1)
@@ -57,14 +58,15 @@ def _build(keys: DataFrame, count: int, bits_per_key: float, seed: int) -> Bloom
 
 def bloom_cascade(listed: DataFrame, universe: DataFrame) -> list[Bloom]:
     """Filters that tell the listed keys from all others in the universe, both tables of distinct `key`."""
-    inside = listed
-    outside = universe.join(F.broadcast(listed), "key", "left_anti")
+    inside, outside = listed, universe
     n_inside, n_outside, levels = inside.count(), outside.count(), []
     while n_inside:
         # Sized so that the errors of this level are about as few as its keys.
         level = _build(inside, n_inside, max(2.0, 1.44 * math.log2(1 + n_outside / n_inside)), len(levels))
         levels.append(level)
-        wrong = stored(outside.where(level.holds(F.col("key"))), "url-keys")
+        passed = outside.where(level.holds(F.col("key")))
+        # The universe has listed keys too; they are told apart among the few keys that pass its first filter.
+        wrong = stored(passed if len(levels) > 1 else passed.join(listed, "key", "left_anti"), "url-keys")
         inside, outside, n_inside, n_outside = wrong, inside, wrong.count(), n_inside
     return levels
 
@@ -103,12 +105,10 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]], default:
     The longest fitting rule decides; of two equal rules, block does. Urls that
     no rule fits get a null rule and the default verdict, and so do null urls
     and urls without `://`, whose host and path are empty. Null or repeated
-    page_ids are kept, every row on its own; other columns are ignored. At most
-    MAX_RULES rules are accepted, because their filters are part of the plan.
+    page_ids are kept, every row on its own; other columns are ignored. Any number
+    of rules that the caller can hold will do: a filter takes a few bits a rule.
     """
     rules = sorted(set(rules))
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules")
     urls = pages.select("page_id", host_of(F.col("url").cast("string")).alias("host"), path_of(F.col("url").cast("string")).alias("path"))
     if not rules:
         return urls.select("*", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
@@ -118,12 +118,13 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]], default:
     verdicts = {}
     for verdict in ("block", "allow"):
         own = [host + path for host, path, given in rules if given == verdict]
-        listed = pages.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, own)) if own else F.array().cast("array<string>")).alias("key")).distinct()
-        verdicts[verdict] = bloom_cascade(listed, universe)
-    fitting = F.filter("keys", lambda key: is_listed(key["key"], verdicts["block"]) | is_listed(key["key"], verdicts["allow"]))
-    ruled = keyed.withColumn("rule", F.get(fitting, F.lit(0))["key"])
-    verdict = (F.when(F.col("rule").isNull(), default).when(is_listed(F.col("rule"), verdicts["block"]), "block").otherwise("allow"))
-    return ruled.select("page_id", "host", "path", "rule", verdict.alias("verdict"))
+        listed = pages.sparkSession.range(1).select(F.explode(F.from_json(F.lit(json.dumps(own)), "array<string>")).alias("key")).distinct()
+        # Written once, so that the plans of the cascade don't carry all rules.
+        verdicts[verdict] = bloom_cascade(stored(listed, "url-rules"), universe)
+    judged = F.transform("keys", lambda key: F.struct(key["key"].alias("rule"), F.when(is_listed(key["key"], verdicts["block"]), "block").when(
+        is_listed(key["key"], verdicts["allow"]), "allow").alias("verdict")))
+    longest = keyed.withColumn("found", F.get(F.filter(judged, lambda key: key["verdict"].isNotNull()), F.lit(0)))
+    return longest.select("page_id", "host", "path", "found.rule", F.coalesce("found.verdict", F.lit(default)).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

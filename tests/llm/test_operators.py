@@ -147,13 +147,36 @@ def test_benchmark_leaks(spark):
     edited = item.replace("rivers", "river").replace("town", "towns")
     far = item.replace("rivers", "mountains").replace("town", "harbour")
     docs = table(spark, {1: f"x {item.upper()} y", 2: f"so:\n{edited}?", 3: far, 4: None, 5: "", 6: item[:40], None: item})
-    benchmark = spark.createDataFrame([(7, item), (7, item), (8, None), (9, "short"), (None, item)], "item_id long, text string")
+    benchmark = spark.createDataFrame([(7, item), (7, item), (8, None), (9, " "), (None, item)], "item_id long, text string")
     for block in (10, 10_000):
         assert sorted(map(tuple, decontamination.contaminated_documents(docs, benchmark, block_chars=block).collect())) == [(1, 7, 0), (2, 7, 2)]
     assert {r.doc_id for r in decontamination.without_benchmark_leaks(docs, benchmark).collect()} == {3, 4, 5, 6, None}
     assert decontamination.contaminated_documents(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_whole_words(spark):
+    items = {1: "Oslo", 2: "42", 3: "why not?", 4: "what is the capital"}
+    docs = {1: "in OSLO, not\tin Bergen", 2: "osloite 421", 3: "so why  not? (42)", 4: "what is a capital", 5: "why not", 6: "oslo", 7: "xoslo oslo"}
+    got = decontamination.contaminated_documents(table(spark, docs), spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 0), (3, 2, 0), (3, 3, 0), (6, 1, 0), (7, 1, 0)]
+
+
+def test_leak_search_equals_brute_force(spark):
+    rng = random.Random(8)
+    items = {k: "".join(rng.choices("abc ", k=rng.randint(13, 60))).strip() + "d" for k in range(30)}
+    docs = {}
+    for k in range(120):
+        passage = list(items[k % 30])
+        for _ in range(rng.randrange(7)):
+            passage[rng.randrange(len(passage))] = rng.choice(["", "a", "bc"])
+        docs[k] = "".join(rng.choices("abc ", k=30)) + "".join(passage) + "".join(rng.choices("abc ", k=30))
+    items = {k: decontamination.normalized(t) for k, t in items.items()}
+    want = {(d, i, edits) for d, text in docs.items() for i, item in items.items() if len(item) >= 13
+            and (edits := decontamination.best_distance(item, decontamination.normalized(text))) <= len(item) * 8 // 100}
+    got = decontamination.contaminated_documents(table(spark, docs), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {tuple(r) for r in got.collect() if len(items[r.item_id]) >= 13} == want and {e for *_, e in want} > {0, 1}
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 20))
@@ -196,6 +219,16 @@ def test_url_rules(spark):
     assert {r.verdict for r in url_filter.judge_urls(pages, []).collect()} == {"allow"}
 
 
+def test_more_than_a_hundred_thousand_url_rules(spark):
+    rules = [(f"h{k}.example", "/", "block" if k % 3 else "allow") for k in range(120_000)]
+    pages = spark.range(0, 240_000, 7).select(F.col("id").alias("page_id"), F.concat(F.lit("http://www.h"), "id", F.lit(".example/a")).alias("url"))
+    k = F.col("page_id")
+    right = F.when(k >= 120_000, F.col("rule").isNull() & (F.col("verdict") == "allow")).otherwise(
+        (F.col("rule") == F.concat(F.lit("h"), k, F.lit(".example/"))) & (F.col("verdict") == F.when(k % 3 > 0, "block").otherwise("allow")))
+    got = url_filter.judge_urls(pages, rules)
+    assert got.where(right).count() == got.count() == pages.count()
+
+
 def test_bloom_cascade_is_exact_for_many_keys(spark):
     keys = spark.range(5000).select(F.concat(F.lit("k"), F.col("id")).alias("key"))
     listed = keys.where("substring(key, 2) % 7 = 0")
@@ -219,6 +252,12 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify_languages(table(spark, texts), ()).collect()} == {"und"}
 
 
+def test_language_samples_hold_whole_texts(spark):
+    texts = {1: "ka " * 500 + "end", 2: "lo", 3: "ka " * 5000, 4: None, 5: "mi"}
+    learn = spark.createDataFrame([(1, "x"), (2, "x"), (3, "x"), (4, "x"), (5, "y"), (6, None)], "doc_id long, lang string")
+    assert language.language_samples(table(spark, texts), learn, chars=2000) == (("x", texts[1] + "\nlo"), ("y", "mi"))
+
+
 def test_phrases_are_longest_matches():
     sample, text = "abcabdabce", "abdabcexxabca"
     alphabet = language.Alphabet([sample])
