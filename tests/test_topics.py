@@ -8,6 +8,7 @@ found by enumerating all 2^15 assignments.
 from __future__ import annotations
 
 import hashlib
+import time
 from fractions import Fraction
 
 import numpy as np
@@ -15,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.random import hashed_uniform
-from tessera.operators.gibbs_kernels import infer_documents, sweep_shard
+from tessera.operators.gibbs_kernels import infer_documents, sweep_shard, sweep_together
 from tessera.operators.sampling import draw_from_weights
 from tessera.plans import gibbs, topics
 from tests.compare import check_against_sql
@@ -219,6 +220,34 @@ def test_sequential_kernel_samples_the_posterior():
         assert abs(hits[pair] / n - p) < 0.03, (pair, hits[pair] / n, p)
 
 
+def test_joint_sweeps_fit_as_well_as_single_ones_in_less_time():
+    # Made-up corpus: each document draws from two of four blocks of 25 terms.
+    rng = np.random.default_rng(8)
+    rows = [25 * rng.choice(rng.choice(4, 2, replace=False), 60) + rng.integers(0, 25, 60) for _ in range(300)] + [np.zeros(0, np.int64)]
+    start = [rng.integers(0, 4, len(r)) for r in rows]
+    likelihoods, seconds = [], []
+    for joint in (False, True):
+        nwk, z = np.zeros((100, 4), np.int64), start
+        for r, t in zip(rows, z):
+            np.add.at(nwk, (r, t), 1)
+        nk, begun = nwk.sum(axis=0), time.process_time()
+        if joint:
+            z, in_docs = sweep_together(rows, z, nwk, nk, 100, 0.5, 0.1, [42, 0], range(80))
+        else:
+            for sweep in range(80):
+                z, in_docs = sweep_shard(range(301), rows, z, nwk, nk, 100, 0.5, 0.1, 42, sweep)
+        seconds.append(time.process_time() - begun)
+        counted = np.zeros((100, 4), np.int64)
+        for r, t in zip(rows, z):
+            np.add.at(counted, (r, t), 1)
+        assert (counted == nwk).all() and (counted.sum(axis=0) == nk).all()
+        assert all((np.bincount(t, minlength=4) == n).all() for t, n in zip(z, in_docs))
+        phi = (nwk + 0.1) / (nk + 10)
+        likelihoods.append(np.mean(np.concatenate([np.log(phi[r] @ ((n + 0.5) / (len(r) + 2))) for r, n in zip(rows, in_docs)])))
+    assert likelihoods[1] > likelihoods[0] - 0.1
+    assert seconds[1] < seconds[0] / 3
+
+
 def test_inference_kernel_empty_and_law():
     phi = np.array([[0.10, 0.30, 0.05, 0.20, 0.25, 0.05, 0.05],
                     [0.05, 0.10, 0.40, 0.05, 0.05, 0.15, 0.20]])
