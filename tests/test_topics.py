@@ -359,6 +359,14 @@ def test_long_documents_pad_no_short_ones():
     assert np.allclose(together, alone)
 
 
+def test_many_documents_are_inferred_together(spark):
+    assert [gibbs.inference_shards(n, 12) for n in (0, 9_000, 35_000, 2_000_000, 20_000_000)] == [1, 1, 4, 12, 100]
+    phi = spark.createDataFrame([(t, w, 0.1 + (t + w) % 3) for t in range(2) for w in range(5)], "topic int, term_id int, phi double")
+    docs = spark.createDataFrame([(d, [(d + i) % 5 for i in range(d % 7)]) for d in range(40)], "doc_id long, term_ids array<int>")
+    one, four = (sorted(gibbs.infer_topics(docs, phi, gibbs.GibbsSettings(k=2, iterations=20, num_shards=n)).collect()) for n in (1, 4))
+    assert one == four and len(one) == 80
+
+
 def test_held_out_likelihood(spark):
     # Two topics with terms of their own: a document's second half follows its first.
     phi = spark.createDataFrame([(0, 0, 0.5), (0, 1, 0.5), (1, 2, 0.5), (1, 3, 0.5)], "topic int, term_id int, phi double")
