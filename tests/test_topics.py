@@ -12,6 +12,7 @@ import time
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,6 +194,33 @@ def test_resume_matches_uninterrupted_fit(spark, tmp_dir):
     assert full.n_samples == resumed.n_samples == settings.n_kept()
 
 
+def test_a_shard_is_swept_as_flat_columns():
+    lists = {"term_ids": pa.list_(pa.int32()), "topics": pa.list_(pa.int32()), "counts": pa.list_(pa.int64()), "sums": pa.list_(pa.float64())}
+    schema = pa.schema({"kind": pa.string(), "shard": pa.int32(), "round": pa.int32(), "id": pa.int64(), **lists})
+    docs = [{"kind": "doc", "shard": 1, "id": d, "term_ids": ids, "topics": FIXED_TOPICS.get(d, []), "sums": [0.0, 0.0]} for d, ids in [*DOCS, (3, [])]]
+    rest = pa.Table.from_pylist([*docs[::-1], {"kind": "shard", "shard": 1, "id": 2, "sums": []}], schema)
+    counts = np.zeros((V, K), np.int64)
+    for d, ids in DOCS:
+        np.add.at(counts, (ids, FIXED_TOPICS[d]), 1)
+    # Even terms have their home here, with the running sums of phi.
+    terms = pa.Table.from_pylist([{"id": w, "sums": None if w % 2 else [1.0, 1.0], "counts": n.tolist(), "totals": counts.sum(axis=0).tolist()}
+                                  for w, n in enumerate(counts)], pa.schema({"id": pa.int64(), "sums": lists["sums"], "counts": lists["counts"], "totals": lists["counts"]}))
+    settings = gibbs.GibbsSettings(k=K, iterations=4, burn_in=0, sample_lag=1)
+    out = gibbs._sweep_function(settings, V, 2, 1, range(2, 3))(rest, terms)
+    assert out.schema == schema
+    rows = {kind: {r["id"]: r for r in out.to_pylist() if r["kind"] == kind} for kind in ("doc", "term")}
+    swept = np.zeros((V, K), np.int64)
+    for d, ids in [*DOCS, (3, [])]:
+        row = rows["doc"][d]
+        assert row["term_ids"] == ids and len(row["topics"]) == len(ids)
+        assert row["sums"] == pytest.approx((np.bincount(np.array(row["topics"], int), minlength=K) + 2) / (len(ids) + 4))
+        np.add.at(swept, (np.array(ids, int), np.array(row["topics"], int)), 1)
+    phi = (counts + BETA) / (counts.sum(axis=0) + V * BETA)
+    for w in range(V):
+        assert rows["term"][w]["counts"] == swept[w].tolist()
+        assert rows["term"][w]["sums"] == (None if w % 2 else pytest.approx(1 + phi[w]))
+
+
 def test_no_kept_sweep_is_an_error(spark):
     corpus = spark.createDataFrame(DOCS, "doc_id long, term_ids array<int>")
     vocab = spark.range(V).select(F.col("id").cast("int").alias("term_id"))
