@@ -32,6 +32,17 @@ def test_lines_keep_blanks_and_number_from_one(spark, tmp_dir):
     assert parsed.quarantine.count() == 2
 
 
+def test_lines_of_a_large_file_are_numbered_without_a_shuffle(spark, tmp_dir, capsys):
+    _write(tmp_dir, "a.txt", b"a\nb\n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for a file too large to broadcast
+    try:
+        read_text_lines(spark, os.path.join(tmp_dir, "a.txt")).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_scan_delimited_by_position(spark, tmp_dir):
     # Invented purchase lines; a quoted product holds a comma.
     _write(tmp_dir, "p.csv", b'u1,pen,1.50\nu2,"ink, blue",4.00\n,,\n')
