@@ -14,7 +14,8 @@ each bucket is read from the last batch that wrote it.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,16 +73,33 @@ def latest_snapshot(spark: SparkSession, table_path: str, before: int | None = N
     return spark.read.parquet(*chosen) if chosen else spark.read.parquet(min(folders.values())).limit(0)
 
 
+# A task writes rows to up to so many partition folders as they come; for more, Spark sorts its rows first.
+OPEN_FOLDERS = 16
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, OPEN_FOLDERS)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def publish(df: DataFrame, table_path: str, *partition_columns: str) -> DataFrame:
     """Write a table as a new version and return it as written.
 
     `latest_snapshot` gives readers the old version until the new one is
     complete, and a version left half-written by a failure is never read.
+    A task's memory doesn't grow with its rows: they aren't sorted by folder.
     """
     spark = df.sparkSession
     version = 1 + max((batch for batch, _ in _written(spark, table_path)), default=-1)
     path = f"{table_path}/batch={version}"
-    df.write.partitionBy(*partition_columns).parquet(path)
+    with _unsorted_writes(spark):
+        df.write.partitionBy(*partition_columns).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

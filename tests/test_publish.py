@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import time
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -45,6 +46,24 @@ def test_quarantines_are_written_in_the_same_pass(spark, odd, tmp_dir):
     assert_same_rows(_rows(latest_snapshot(spark, f"{tmp_dir}/tokens").where("unreadable = true").select("path")), _rows(text.text_quarantine(spark, odd)))
 
 
+def test_rows_are_written_to_their_folders_as_they_come(spark, tmp_dir):
+    table = f"{tmp_dir}/table"
+
+    def run(batches):
+        for batch in batches:
+            if batch["id"].iloc[-1] == 99_999:
+                # The last rows come once a file of earlier ones is there, or after ten seconds.
+                end = time.monotonic() + 10
+                while not (begun := any(f.endswith(".parquet") for _, _, files in os.walk(table) for f in files)) and time.monotonic() < end:
+                    time.sleep(0.05)
+                batch["begun"] = begun
+            yield batch
+    rows = spark.range(0, 100_000, 1, 1).select("id", F.lit(False).alias("begun"), (F.col("id") % 2 == 0).alias("even"))
+    written = publish.publish(rows.mapInPandas(run, rows.schema), table, "even")
+    assert written.count() == 100_000 and written.where("even").count() == 50_000
+    assert written.where("id = 99999").first()["begun"]
+
+
 def test_half_written_version_is_ignored_and_replaced(spark, tmp_dir):
     table = f"{tmp_dir}/report"
     publish.publish(spark.range(1), table)
