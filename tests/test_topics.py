@@ -221,6 +221,17 @@ def test_a_shard_is_swept_as_flat_columns():
         assert rows["term"][w]["sums"] == (None if w % 2 else pytest.approx(1 + phi[w]))
 
 
+def test_documents_are_stored_as_one_row_for_each_shard(spark, tmp_dir):
+    corpus = spark.createDataFrame([*DOCS, (3, [])], "doc_id long, term_ids array<int>")
+    vocab = spark.range(V).select(F.col("id").cast("int").alias("term_id"))
+    settings = gibbs.GibbsSettings(k=K, iterations=3, burn_in=0, sample_lag=1, num_shards=6)
+    fit = gibbs.TopicFit(spark, corpus, vocab, V, settings, work_dir=tmp_dir + "/fit").run()
+    stored = spark.read.parquet(tmp_dir + "/fit/state-0").where("kind <> 'term'")
+    assert [r.shard for r in stored.orderBy("shard").collect()] == list(range(6))
+    assert {r.doc_id: r.term_ids for r in fit.state().collect()} == {**dict(DOCS), 3: []}
+    assert fit.trace().first().log_likelihood < 0
+
+
 def test_no_kept_sweep_is_an_error(spark):
     corpus = spark.createDataFrame(DOCS, "doc_id long, term_ids array<int>")
     vocab = spark.range(V).select(F.col("id").cast("int").alias("term_id"))
