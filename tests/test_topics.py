@@ -50,6 +50,11 @@ def test_fixed_state_theta(spark, fixed_state):
     assert theta[2] == pytest.approx([4 / 5, 1 / 5])
 
 
+def test_theta_draws_every_topic_once(spark, sf0001):
+    plan = topics.initial_doc_topics(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5(" in plan and "filter(transform(" not in plan  # not drawn within the count of a topic
+
+
 def test_fixed_state_phi(spark, fixed_state):
     vocab = spark.range(V).select(F.col("id").cast("int").alias("term_id"))
     phi = topics.topic_terms(topics.explode_state(fixed_state), vocab, K, V, BETA).collect()
