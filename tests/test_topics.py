@@ -72,6 +72,17 @@ def test_fixed_state_weights(spark, fixed_state):
     assert row.weights == pytest.approx([7 / 36, 1 / 20])
 
 
+def test_tokens_stay_in_place_for_the_counts_of_a_small_vocabulary(spark, fixed_state, monkeypatch):
+    # A checkpointed table has no known size, as a large one has none below the limit for broadcasts.
+    state, rows = fixed_state.localCheckpoint(), []
+    for cells, joins in ((V * K, 0), (V * K - 1, 1)):
+        monkeypatch.setattr(topics, "BROADCAST_CELLS", cells)
+        weights = topics.token_weights(state, K, V, ALPHA, BETA)
+        assert weights._jdf.queryExecution().sparkPlan().toString().count("SortMergeJoin") == joins
+        rows.append(sorted(weights.collect()))
+    assert rows[0] == rows[1]
+
+
 def test_weights_match_brute_force(spark, fixed_state):
     got = {(r.doc_id, r.pos): r.weights
            for r in topics.token_weights(fixed_state, K, V, ALPHA, BETA).collect()}
